@@ -18,7 +18,8 @@ from quillcast.functions.timestamps import add_days
 from quillcast.functions.values import valid_number
 
 
-def _series_window(keys: Sequence[str], order: str | Column = "ds") -> Window:
+def series_window(keys: Sequence[str], order: str | Column = "ds") -> Window:
+    """Window over each series, ordered by ``order`` (``ds`` by default)."""
     w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     return w.orderBy(order)
 
@@ -56,7 +57,7 @@ def daily_values(
 
 def sort_and_index(df: DataFrame, keys: Sequence[str], value: str = "y") -> DataFrame:
     """Numbers each series' rows 0, 1, ... by ``ds`` then value, missing ones last."""
-    w = _series_window(keys, F.asc_nulls_last("ds")).orderBy(F.asc_nulls_last("ds"), F.asc_nulls_last(value))
+    w = series_window(keys, F.asc_nulls_last("ds")).orderBy(F.asc_nulls_last("ds"), F.asc_nulls_last(value))
     return df.select(*keys, (F.row_number().over(w) - 1).cast("bigint").alias("idx"), "ds", F.col(value).alias("y"))
 
 
@@ -66,7 +67,7 @@ def pct_change(series: DataFrame, keys: Sequence[str], fill_forward: bool = True
     Missing values are first replaced by the last earlier value when ``fill_forward``. Rows
     with no previous value, a previous value of 0, or a still-missing value are dropped.
     """
-    w = _series_window(keys)
+    w = series_window(keys)
     y = F.col("y")
     filled = F.last(y, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)) if fill_forward else y
     staged = series.select(*keys, "ds", filled.alias("_y"))
@@ -86,7 +87,7 @@ def ordered_split(series: DataFrame, keys: Sequence[str], cuts: Sequence[tuple[s
     the remaining rows get the name ``"test"``.
     """
     n = F.count(F.lit(1)).over(_key_window(keys))
-    rn = F.row_number().over(_series_window(keys))
+    rn = F.row_number().over(series_window(keys))
     staged = series.withColumn("_n", n).withColumn("_rn", rn)
     part = None
     for name, frac in cuts:
@@ -99,7 +100,7 @@ def ordered_split(series: DataFrame, keys: Sequence[str], cuts: Sequence[tuple[s
 def number_test_steps(series: DataFrame, keys: Sequence[str], train_frac: float = 0.9) -> DataFrame:
     """Adds ``step`` (0, 1, ... for the held-out tail, null for training rows) and ``n``."""
     n = F.count(F.lit(1)).over(_key_window(keys))
-    rn = F.row_number().over(_series_window(keys))
+    rn = F.row_number().over(series_window(keys))
     staged = series.withColumn("_n", n).withColumn("_rn", rn)
     cut = F.floor(F.col("_n") * F.lit(float(train_frac)))
     step = F.when(F.col("_rn") > cut, F.col("_rn") - cut - 1).cast("int")
@@ -108,7 +109,7 @@ def number_test_steps(series: DataFrame, keys: Sequence[str], train_frac: float
 
 def expanding_folds(series: DataFrame, keys: Sequence[str], train_frac: float = 0.9) -> DataFrame:
     """One fold per held-out row; its history is every earlier row of the series."""
-    w = _series_window(keys)
+    w = series_window(keys)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     staged = number_test_steps(series, keys, train_frac).select(
         *keys,
@@ -201,7 +202,7 @@ def seasonal_decompose(series: DataFrame, keys: Sequence[str], period: int) -> D
     that phase minus the mean of those phase means.
     """
     p = int(period)
-    w = _series_window(keys)
+    w = series_window(keys)
     half = p // 2
     if p % 2:
         trend = F.avg("y").over(w.rowsBetween(-half, half))
@@ -238,7 +239,7 @@ def dickey_fuller(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     whole test is two passes of built-in expressions. Series with fewer than three pairs or a
     zero denominator are left out.
     """
-    w = _series_window(keys)
+    w = series_window(keys)
     x = F.lag("y", 1).over(w)
     pairs = series.select(*keys, x.alias("x"), (F.col("y") - x).alias("d")).where(F.col("x").isNotNull())
     m = F.count(F.lit(1))
