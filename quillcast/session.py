@@ -31,3 +31,34 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """
     root = spark.conf.get("quillcast.output.dir", None) or checkpoint_dir(spark).rstrip("/")
     return f"{root}/quillcast/{name}/{uuid.uuid4().hex}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``quillcast`` importable by the Python workers of every executor.
+
+    Jobs that run pandas functions on executors call this first. It zips the installed package
+    once per Spark application and registers it with ``addPyFile``; executors then fetch the
+    archive from the driver, as with ``--py-files``. A cluster that already installs the
+    package on its executors loses nothing but one small upload.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    package = os.path.join(root, "quillcast")
+    archive = os.path.join(tempfile.mkdtemp(prefix="quillcast-pyfiles-"), "quillcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
