@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.values import flatten_and_scale as flatten_expr
 from quillcast.functions.values import is_square_image
+from quillcast.models import forest
 from quillcast.operators import metrics, profile, sampling
 from quillcast.session import run_dir
 from quillcast.sources.tables import read_table
@@ -102,3 +103,64 @@ def flatten_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, rejected = flattened_glyphs(glyphs(spark, data_dir))
     rejected.write.mode("overwrite").parquet(f"{run_dir(spark, 'flatten_and_scale')}/rejected")
     return kept
+
+
+def _split_features(spark: SparkSession, data_dir: str, test_frac: float = 0.2, seed: int = 42) -> DataFrame:
+    """Complete specimens as ``specimen_id, class_name, features, label, part`` (stratified 80/20)."""
+    df = forest.complete_rows(specimens(spark, data_dir), MEASUREMENTS)
+    split = sampling.stratified_split(df, "label", "specimen_id", test_frac, seed)
+    return forest.assemble(split, MEASUREMENTS, "label", keep=["specimen_id", "class_name", "part"])
+
+
+def forest_fit(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 5, seed: int = 42) -> DataFrame:
+    """Trains a forest on every complete specimen, saves it, and returns the training summary."""
+    rows = forest.assemble(specimens(spark, data_dir), MEASUREMENTS, "label")
+    model = forest.fit_forest(rows, trees, depth, seed)
+    forest.save_forest(model, f"{run_dir(spark, 'forest_fit')}/forest")
+    summary = rows.agg(F.count(F.lit(1)).alias("n_train"), F.count_distinct("label").cast("int").alias("classes"))
+    return summary.select(
+        "n_train", F.lit(len(MEASUREMENTS)).alias("n_features"), F.lit(trees).alias("trees"),
+        F.lit(depth).alias("depth"), "classes",
+    )
+
+
+def _train_and_score(spark: SparkSession, data_dir: str, name: str, trees: int, depth: int, seed: int,
+                     balanced: bool = False) -> DataFrame:
+    """Fits on the train part, saves and reloads the forest, and scores the test part.
+
+    The test ids with their true and predicted class are written alongside, so the metrics
+    can be recomputed later.
+    """
+    out = run_dir(spark, name)
+    rows = _split_features(spark, data_dir, seed=seed)
+    rows.write.parquet(f"{out}/split")
+    rows = spark.read.parquet(f"{out}/split")
+    train = rows.where(F.col("part") == "train")
+    weight = None
+    if balanced:
+        train = train.join(F.broadcast(forest.class_weights(train, "label")), ["label"], "inner")
+        weight = "weight"
+    path = forest.save_forest(forest.fit_forest(train, trees, depth, seed, weight), f"{out}/forest")
+    scored = forest.predict(forest.load_forest(path), rows.where(F.col("part") == "test"), keep=["specimen_id", "class_name"])
+    scored.select("specimen_id", "label", "prediction").write.parquet(f"{out}/test_predictions")
+    return spark.read.parquet(f"{out}/test_predictions").join(scored.select("specimen_id", "class_name", "probability"), ["specimen_id"], "inner")
+
+
+def forest_predict(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 5, seed: int = 42) -> DataFrame:
+    """Predicted class of every test specimen from a forest trained on the train part."""
+    return _train_and_score(spark, data_dir, "forest_predict", trees, depth, seed).select("specimen_id", "label", "prediction")
+
+
+def forest_classification_job(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 5, seed: int = 42) -> DataFrame:
+    """Per-class precision, recall, F1 and support of a forest on the stratified test part."""
+    scored = _train_and_score(spark, data_dir, "forest_classification_job", trees, depth, seed)
+    names = specimens(spark, data_dir).select("label", "class_name")
+    return metrics.classification_report(scored, names).withColumnRenamed("row_name", "class_name")
+
+
+def balanced_forest(spark: SparkSession, data_dir: str, trees: int = 200, depth: int = 8, seed: int = 42) -> DataFrame:
+    """Per-class and macro recall of a class-weighted forest, so rare classes count as much as common ones."""
+    scored = _train_and_score(spark, data_dir, "balanced_forest", trees, depth, seed, balanced=True)
+    names = specimens(spark, data_dir).select("label", "class_name")
+    report = metrics.classification_report(scored, names).withColumnRenamed("row_name", "class_name")
+    return report.where(F.col("class_name") != "weighted avg").select("class_name", "recall", "support")
