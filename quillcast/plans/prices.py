@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from quillcast.functions.timestamps import parse_export_time
 from quillcast.operators import bounds, cleaning, distribution, profile, series
 from quillcast.session import run_dir
-from quillcast.sources import exports
+from quillcast.sources import exports, history
+from quillcast.streaming.price_stream import start_price_stream
 from quillcast.sources.tables import read_table
 
 KEYS = cleaning.SERIES_KEYS
@@ -122,3 +123,26 @@ def ingest_price_exports(spark: SparkSession, data_dir: str, sep: str = ";") ->
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
+
+
+def upsert_price_history(spark: SparkSession, data_dir: str, batches: int = 4, root: str | None = None) -> DataFrame:
+    """Merges the price bars into a persistent daily history in ``batches`` loads.
+
+    A load is every bar of a set of source files (by a hash of the file name), as files arrive
+    together. Loads already committed under ``root`` are skipped, so a rerun or a restart
+    after a stop finishes the same table. ``root`` defaults to a fresh folder.
+    """
+    bars = price_bars(spark, data_dir)
+    root = root or run_dir(spark, "upsert_price_history")
+    load = F.pmod(F.xxhash64(F.coalesce(F.col("source_file"), F.lit(""))), F.lit(batches))
+    for b in range(batches):
+        history.merge_bars(spark, root, f"load-{batches}-{b}", bars.where(load == b))
+    return history.read_history(spark, root)
+
+
+def stream_price_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streams the price bar table into a daily history and returns the history once caught up."""
+    root = root or run_dir(spark, "stream_price_bars")
+    query = start_price_stream(spark, data_dir, f"{root}/history", f"{root}/checkpoint", pattern="price_bars.parquet")
+    query.awaitTermination()
+    return history.read_history(spark, f"{root}/history")
