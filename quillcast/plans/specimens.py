@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.values import flatten_and_scale as flatten_expr
 from quillcast.functions.values import is_square_image
-from quillcast.models import forest
+from quillcast.models import forest, network
 from quillcast.operators import metrics, profile, sampling
 from quillcast.session import run_dir
 from quillcast.sources.tables import read_table
@@ -164,3 +164,79 @@ def balanced_forest(spark: SparkSession, data_dir: str, trees: int = 200, depth:
     names = specimens(spark, data_dir).select("label", "class_name")
     report = metrics.classification_report(scored, names).withColumnRenamed("row_name", "class_name")
     return report.where(F.col("class_name") != "weighted avg").select("class_name", "recall", "support")
+
+
+def glyph_split(spark: SparkSession, data_dir: str, name: str, test_frac: float = 0.2, seed: int = 42,
+                validation_frac: float = 0.1) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """``(train, validation, test, classes)`` of the flattened 8 x 8 glyphs, written once and read back.
+
+    Test rows are a class-stratified ``test_frac`` share; validation rows are the last
+    ``validation_frac`` of the remaining rows by ``glyph_id``.
+    """
+    out = run_dir(spark, name)
+    kept, rejected = flattened_glyphs(glyphs(spark, data_dir))
+    rejected.write.parquet(f"{out}/rejected")
+    split = sampling.stratified_split(kept, "label", "glyph_id", test_frac, seed)
+    train = sampling.column_rank(split.where(F.col("part") == "train").drop("part"), "glyph_id")
+    cut = F.ceil(F.col("_n") * F.lit(1.0 - validation_frac))
+    train = train.select("glyph_id", "features", "label", F.when(F.col("_rank") > cut, "validation").otherwise("train").alias("part"))
+    rows = train.unionByName(split.where(F.col("part") == "test").select("glyph_id", "features", "label", "part"))
+    rows.write.partitionBy("part").parquet(f"{out}/rows")
+    stored = spark.read.parquet(f"{out}/rows")
+    classes = kept.agg(F.max("label")).first()[0]
+
+    def pick(part: str) -> DataFrame:
+        return stored.where(F.col("part") == part).select(F.col("glyph_id").alias("id"), "features", "label")
+
+    return pick("train"), pick("validation"), pick("test"), int(classes) + 1 if classes is not None else 0
+
+
+def _train_network(spark: SparkSession, data_dir: str, name: str, epochs: int, batch: int, seed: int = 42):
+    train, validation, test, classes = glyph_split(spark, data_dir, name, seed=seed)
+    shape = network.Shape(classes=classes)
+    weights, history = network.train(train, shape, epochs=epochs, batch=batch, seed=seed, validation=validation)
+    path = network.save_weights(spark, weights, shape, f"{run_dir(spark, name)}/weights")
+    return train, validation, test, shape, path, history
+
+
+def mlp_fit(spark: SparkSession, data_dir: str, epochs: int = 12, batch: int = 32) -> DataFrame:
+    """Trains the glyph network, saves its weights, and returns the training summary."""
+    if not 5 <= epochs <= 50 or batch not in (16, 32, 64):
+        raise ValueError("epochs must be 5 to 50 and batch 16, 32 or 64")
+    train, validation, _, shape, _, _ = _train_network(spark, data_dir, "mlp_fit", epochs, batch)
+    return spark.createDataFrame(
+        [(train.count(), validation.count(), epochs, shape.classes, shape.parameters)],
+        "n_train bigint, n_validation bigint, epochs int, classes int, parameters bigint",
+    )
+
+
+def mlp_evaluate(spark: SparkSession, data_dir: str, epochs: int = 12, batch: int = 32) -> DataFrame:
+    """Test loss and accuracy of the glyph network, reloaded from its saved weights."""
+    _, _, test, _, path, _ = _train_network(spark, data_dir, "mlp_evaluate", epochs, batch)
+    weights, shape = network.load_weights(spark, path)
+    score = network.evaluate(test, weights, shape)
+    return spark.createDataFrame([(score["n"], score["loss"], score["accuracy"])], "n_test bigint, loss double, accuracy double")
+
+
+HISTORY_SCHEMA = "epoch int, loss double, accuracy double, val_loss double, val_accuracy double"
+
+
+def mlp_history(spark: SparkSession, data_dir: str, epochs: int = 12, batch: int = 32) -> DataFrame:
+    """Training and validation loss and accuracy after each epoch."""
+    *_, history = _train_network(spark, data_dir, "mlp_history", epochs, batch)
+    return spark.createDataFrame(
+        [(h["epoch"], h["loss"], h["accuracy"], h.get("val_loss"), h.get("val_accuracy")) for h in history], HISTORY_SCHEMA
+    )
+
+
+def digits_network_job(spark: SparkSession, data_dir: str, epochs: int = 12, batch: int = 32) -> DataFrame:
+    """Flatten, split, train for 12 epochs; per-epoch history rows then one ``test`` row.
+
+    Rejected images, the split and the weights are written alongside.
+    """
+    _, _, test, _, path, history = _train_network(spark, data_dir, "digits_network_job", epochs, batch)
+    weights, shape = network.load_weights(spark, path)
+    score = network.evaluate(test, weights, shape)
+    rows = [("epoch", h["epoch"], h["loss"], h["accuracy"], h.get("val_loss"), h.get("val_accuracy")) for h in history]
+    rows.append(("test", None, score["loss"], score["accuracy"], None, None))
+    return spark.createDataFrame(rows, "stage string, " + HISTORY_SCHEMA)
