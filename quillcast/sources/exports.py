@@ -182,16 +182,19 @@ def scan_exports(files: DataFrame, reader: str, sep: str = ";") -> DataFrame:
     rows = lines.join(good.select("file_path", "names"), ["file_path"], "inner")
     rows = rows.where(F.size("fields") == len(EXPORT_COLUMNS))
 
-    def text(name: str) -> Column:
-        return missing_to_null(_field("names", name))
+    return rows.select("file_path", "line_no", "delimiter", *export_columns(lambda name: missing_to_null(_field("names", name))))
+
+
+def export_columns(text) -> list[Column]:
+    """Typed export columns from ``text(header_name)``, the field's text or null.
+
+    Prices and volumes become doubles (null when not a number); timestamps stay text.
+    """
 
     def number(name: str) -> Column:
         return text(name).try_cast("double")
 
-    return rows.select(
-        "file_path",
-        "line_no",
-        "delimiter",
+    return [
         text("timeOpen").alias("time_open"),
         text("timeClose").alias("time_close"),
         text("timeHigh").alias("time_high"),
@@ -204,7 +207,7 @@ def scan_exports(files: DataFrame, reader: str, sep: str = ";") -> DataFrame:
         number("volume").alias("volume"),
         number("marketCap").alias("market_cap"),
         text("timestamp").alias("stamp"),
-    )
+    ]
 
 
 def scan_csv(files: DataFrame, sep: str = ";") -> DataFrame:
