@@ -49,8 +49,10 @@ def reader_for(ext: Column) -> Column:
 
 
 def _field_pattern(sep: str) -> str:
+    # Possessive runs keep the matcher from stacking one frame per character, so quoted
+    # fields thousands of characters long do not overflow the JVM stack.
     s = re.escape(sep)
-    return f'(?:^|{s})("(?:[^"]|"")*"|[^{s}]*)'
+    return f'(?:^|{s})("(?:[^"]++|"")*+"|[^{s}]*+)'
 
 
 def split_fields(line: Column, sep: str) -> Column:
