@@ -190,7 +190,11 @@ def fit(
         for _ in range(outer):
             theta = _penalised(a, ys, prec, l1, sigma, theta)
             sse = float(np.sum((ys - a @ theta) ** 2))
-            sigma = _sigma_update(sse, n)
+            new_sigma = _sigma_update(sse, n)
+            if abs(new_sigma - sigma) <= 1e-9 * sigma:
+                sigma = new_sigma
+                break
+            sigma = new_sigma
         k, m = float(theta[0]), float(theta[1])
     else:
         caps = (cap - floor) / y_scale
@@ -218,15 +222,20 @@ def fit(
             target = ys - f + jac @ theta
             proposal = _penalised(jac, target, prec, l1, sigma, theta, iters=10)
             cur = objective(theta, sigma)
-            alpha = 1.0
+            alpha, new = 1.0, cur
             while alpha > 1e-4:
                 cand = theta + alpha * (proposal - theta)
-                if objective(cand, sigma) <= cur:
+                new = objective(cand, sigma)
+                if new <= cur:
                     theta = cand
                     break
                 alpha /= 2.0
             f, _ = model(theta)
-            sigma = _sigma_update(float(np.sum((ys - f) ** 2)), n)
+            new_sigma = _sigma_update(float(np.sum((ys - f) ** 2)), n)
+            settled = cur - new <= 1e-10 * abs(cur) and abs(new_sigma - sigma) <= 1e-9 * sigma
+            sigma = new_sigma
+            if settled:
+                break
         k, m = float(theta[0]), float(theta[1])
 
     deltas = theta[2: 2 + len(cps)]

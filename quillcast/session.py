@@ -42,7 +42,8 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run pandas functions on executors call this first. It zips the installed package
     once per Spark application and registers it with ``addPyFile``; executors then fetch the
     archive from the driver, as with ``--py-files``. A cluster that already installs the
-    package on its executors loses nothing but one small upload.
+    package on its executors loses nothing but one small upload. Unless already set, Python
+    workers also get one BLAS thread each.
     """
     import os
     import tempfile
@@ -51,6 +52,9 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
+    # Spark already runs one Python worker per core; one BLAS thread each avoids oversubscription.
+    for var in ("OMP_NUM_THREADS", "OPENBLAS_NUM_THREADS", "MKL_NUM_THREADS"):
+        spark.sparkContext.environment.setdefault(var, "1")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     package = os.path.join(root, "quillcast")
     archive = os.path.join(tempfile.mkdtemp(prefix="quillcast-pyfiles-"), "quillcast.zip")
