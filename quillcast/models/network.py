@@ -4,9 +4,9 @@ Each epoch the training rows are reshuffled into shards by a hash of their id an
 so reruns and task retries see the same order. Every shard runs one epoch of mini-batch Adam
 from the broadcast weights inside ``mapInPandas``, streaming its Arrow batches in order (a
 batch that straddles two Arrow batches is completed from the next one), and returns its
-weights, Adam moments, row count and training sums; the driver averages them by row count. With
-one shard this is plain sequential mini-batch training. Only weights and sums reach the driver;
-their size depends on the network and the shard count, never on the rows.
+weights, Adam moments, row count and training sums. The row-weighted mean of the shards is a
+JVM tree aggregation (``Summarizer.mean``), so one averaged vector reaches the driver per
+epoch whatever the shard count. With one shard this is plain sequential mini-batch training.
 
 Evaluation broadcasts the weights and sums clipped log loss and hits per partition.
 """
@@ -18,6 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -140,7 +142,7 @@ def train(
     spark = train_rows.sparkSession
     ship_package(spark)
     n = train_rows.count()
-    cap = max_shards or max(int(spark.sparkContext.defaultParallelism), 1) * 4
+    cap = max_shards or max(int(spark.sparkContext.defaultParallelism), 1)
     shards = max(1, min(cap, n // max(rows_per_shard, 1)))
     w = init_weights(shape, seed)
     m = np.zeros_like(w)
@@ -186,14 +188,21 @@ def train(
             .repartition(shards, F.pmod(F.col("_order"), F.lit(shards)))
             .sortWithinPartitions("_order", id_col)
         )
-        parts = shuffled.mapInPandas(run, out_schema).collect()
+        parts = shuffled.mapInPandas(run, out_schema)
+        size = len(w)
+        merged = parts.select(
+            "n", "loss_sum", "hits", "t",
+            array_to_vector(F.concat("w", "m", "v")).alias("_wmv"), F.col("n").cast("double").alias("_weight"),
+        ).agg(
+            Summarizer.mean(F.col("_wmv"), F.col("_weight")).alias("wmv"), F.sum("n").alias("n"),
+            F.sum("loss_sum").alias("loss_sum"), F.sum("hits").alias("hits"), F.max("t").alias("t"),
+        ).first()
         state.unpersist()
-        total = sum(r["n"] for r in parts)
-        w = sum(np.asarray(r["w"]) * r["n"] for r in parts) / total
-        m = sum(np.asarray(r["m"]) * r["n"] for r in parts) / total
-        v = sum(np.asarray(r["v"]) * r["n"] for r in parts) / total
-        t = max(r["t"] for r in parts)
-        row = {"epoch": epoch, "loss": sum(r["loss_sum"] for r in parts) / total, "accuracy": sum(r["hits"] for r in parts) / total}
+        wmv = merged["wmv"].toArray()
+        w, m, v = wmv[:size], wmv[size: 2 * size], wmv[2 * size:]
+        t = int(merged["t"])
+        total = int(merged["n"])
+        row = {"epoch": epoch, "loss": merged["loss_sum"] / total, "accuracy": merged["hits"] / total}
         if validation is not None:
             score = evaluate(validation, w, shape)
             row.update(val_loss=score["loss"], val_accuracy=score["accuracy"])

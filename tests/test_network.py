@@ -69,3 +69,17 @@ def test_network_jobs_report_consistent_shapes(spark, sf01):
     assert list(hist["epoch"]) == list(range(1, 13))
     assert (hist[["loss", "val_loss"]] >= 0).all().all()
     assert hist["loss"].iloc[-1] < hist["loss"].iloc[0]
+
+
+def test_sharded_training_learns_separable_classes(spark):
+    shape = network.Shape(inputs=2, hidden1=16, hidden2=8, classes=2, dropout=0.0)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 2))
+    y = (x[:, 0] > 0).astype(int)
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(y[i])) for i in range(600)],
+                               "id bigint, features array<double>, label int").repartition(3)
+    w, hist = network.train(df, shape, epochs=15, batch=16, seed=1, rows_per_shard=150, max_shards=3)
+    score = network.evaluate(df, w, shape)
+    assert np.all(np.isfinite(w))
+    assert score["n"] == 600 and score["accuracy"] > 0.9
+    assert hist[-1]["loss"] < hist[0]["loss"]
