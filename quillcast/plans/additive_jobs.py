@@ -217,9 +217,10 @@ def write_report(spark: SparkSession, data_dir: str, root: str | None = None, pe
     """
     keys = quotes.KEYS
     root = root or f"{checkpoint_dir(spark).rstrip('/')}/quillcast/reports/write_report"
-    hist = quotes.daily_closes(spark, data_dir)
-    _, fc = linear_forecast(hist, keys, periods, ci)
     staging = run_dir(spark, "write_report")
+    quotes.daily_closes(spark, data_dir).write.parquet(f"{staging}/history")
+    hist = spark.read.parquet(f"{staging}/history")
+    _, fc = linear_forecast(hist, keys, periods, ci)
     fc.write.parquet(f"{staging}/forecast")
     tables = report_tables(hist, spark.read.parquet(f"{staging}/forecast"), keys)
     return publish_report(spark, tables, root)

@@ -36,6 +36,17 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.pct_change(daily_closes(spark, data_dir, keep_empty=True), KEYS)
 
 
+def stored_returns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Daily returns written once under the job's run folder and read back.
+
+    The distribution summaries pass over the returns twice (statistics, then bins or
+    fences); reading the small stored table keeps the raw quotes to a single scan.
+    """
+    path = f"{run_dir(spark, name)}/returns"
+    daily_returns(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a close, and first and last day, per ticker."""
     q = quotes(spark, data_dir).where(F.col("close").isNotNull()).select("ticker", "ds")
@@ -49,17 +60,17 @@ def auto_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """50-bin histogram of daily returns per ticker, empty bins kept."""
-    return distribution.histogram(daily_returns(spark, data_dir), KEYS, "r", bins)
+    return distribution.histogram(stored_returns(spark, data_dir, "histogram"), KEYS, "r", bins)
 
 
 def kde(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Gaussian density of daily returns per ticker on 200 points."""
-    return distribution.kde(daily_returns(spark, data_dir), KEYS, "r", points)
+    return distribution.kde(stored_returns(spark, data_dir, "kde"), KEYS, "r", points)
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of daily returns per ticker; the outlier rows are written alongside."""
-    summary, outliers = distribution.box_summary(daily_returns(spark, data_dir), KEYS, "r")
+    summary, outliers = distribution.box_summary(stored_returns(spark, data_dir, "box_summary"), KEYS, "r")
     outliers.write.mode("overwrite").parquet(f"{run_dir(spark, 'box_summary')}/outliers")
     return summary
 
