@@ -270,20 +270,31 @@ def simulate_bounds(
     rate = float(len(cps))
     scale = float(np.mean(np.abs(deltas))) + 1e-8 if len(deltas) else 1e-8
     t_end = float(t.max()) if len(t) else 1.0
-    paths = np.empty((draws, len(t)))
-    for i in range(draws):
-        extra = np.zeros(len(t))
-        if t_end > 1.0 and rate > 0:
-            n_new = rng.poisson(rate * (t_end - 1.0))
-            if n_new:
-                where = rng.uniform(1.0, t_end, n_new)
-                size = rng.laplace(0.0, scale, n_new)
-                extra = hinge(t, where) @ size
-        z = base + extra
+    owner = where = size = np.zeros(0)
+    if t_end > 1.0 and rate > 0:
+        counts = rng.poisson(rate * (t_end - 1.0), draws)
+        owner = np.repeat(np.arange(draws), counts)
+        where = rng.uniform(1.0, t_end, len(owner))
+        size = rng.laplace(0.0, scale, len(owner))
+    lo_q, hi_q = (1.0 - ci) / 2.0, (1.0 + ci) / 2.0
+    lower, upper = np.empty(len(t)), np.empty(len(t))
+    # Columns in chunks keep the draws x times matrix to about two million values.
+    step = max(1, 2_000_000 // max(draws, 1))
+    for c0 in range(0, len(t), step):
+        cols = slice(c0, c0 + step)
+        tc = t[cols]
+        z = np.broadcast_to(base[cols], (draws, len(tc))).copy()
+        ahead = np.flatnonzero(tc > 1.0)
+        if len(owner) and len(ahead):
+            for k0 in range(0, len(owner), 4096):
+                sl = slice(k0, k0 + 4096)
+                contrib = np.maximum(tc[ahead][None, :] - where[sl, None], 0.0) * size[sl, None]
+                np.add.at(z, (owner[sl][:, None], ahead[None, :]), contrib)
         if growth == "linear":
             trend = z * y_scale
         else:
-            trend = floor + (cap - floor) / (1.0 + np.exp(-np.clip(z, -60, 60)))
-        paths[i] = trend + seasonal + rng.normal(0.0, sigma, len(t)) * y_scale
-    lo, hi = (1.0 - ci) / 2.0, (1.0 + ci) / 2.0
-    return np.quantile(paths, lo, axis=0), np.quantile(paths, hi, axis=0)
+            trend = floor[cols] + (cap[cols] - floor[cols]) / (1.0 + np.exp(-np.clip(z, -60, 60)))
+        paths = trend + seasonal[cols] + rng.normal(0.0, sigma, (draws, len(tc))) * y_scale
+        lower[cols] = np.quantile(paths, lo_q, axis=0)
+        upper[cols] = np.quantile(paths, hi_q, axis=0)
+    return lower, upper
