@@ -56,9 +56,27 @@ def daily_values(
 
 
 def sort_and_index(df: DataFrame, keys: Sequence[str], value: str = "y") -> DataFrame:
-    """Numbers each series' rows 0, 1, ... by ``ds`` then value, missing ones last."""
-    w = series_window(keys, F.asc_nulls_last("ds")).orderBy(F.asc_nulls_last("ds"), F.asc_nulls_last(value))
-    return df.select(*keys, (F.row_number().over(w) - 1).cast("bigint").alias("idx"), "ds", F.col(value).alias("y"))
+    """Numbers each series' rows 0, 1, ... by ``ds`` then value, missing ones last.
+
+    Rows are numbered within their series and timestamp, and each timestamp's offset comes
+    from a running sum over the per-timestamp counts (one row per series and timestamp), so
+    no task holds a whole series even when one series has most of the rows.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, "ds").agg(F.count(F.lit(1)).alias("_c"))
+    before = series_window(keys, F.asc_nulls_last("ds")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("ds").alias("_ds"),
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"),
+    )
+    rows = df.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], F.col("ds").alias("_rds"), F.col(value).alias("y"))
+    cond = [F.col(f"_r{i}").eqNullSafe(F.col(f"_k{i}")) for i in range(len(keys))] + [F.col("_rds").eqNullSafe(F.col("_ds"))]
+    joined = rows.join(offsets, cond, "inner").select(
+        *[F.col(f"_r{i}").alias(k) for i, k in enumerate(keys)], F.col("_rds").alias("ds"), "y", "_before"
+    )
+    within = Window.partitionBy(*keys, "ds").orderBy(F.asc_nulls_last("y"))
+    idx = (F.col("_before") + F.row_number().over(within) - 1).cast("bigint")
+    return joined.select(*keys, idx.alias("idx"), "ds", "y")
 
 
 def pct_change(series: DataFrame, keys: Sequence[str], fill_forward: bool = True) -> DataFrame:
