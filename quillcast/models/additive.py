@@ -101,6 +101,7 @@ def fit_additive(
         cols += [F.col("cap").cast("double").alias("cap"), F.col("floor").cast("double").alias("floor")]
     data = series.select(*cols)
     cal = _collect_calendar(calendar)
+    covered_days = {key: np.array(sorted(days), dtype="datetime64[D]") for key, days in cal.items()}
     schema = model_schema(series, keys)
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -111,10 +112,10 @@ def fit_additive(
         valid = np.isfinite(y)
         names, hx = [], None
         if cal:
-            day_values = [d.date() if hasattr(d, "date") else d for d in pd.to_datetime(pdf["ds"])]
+            day_values = pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]")
             cols_x = []
             for key, covered in sorted(cal.items()):
-                col = np.array([1.0 if d in covered else 0.0 for d in day_values])
+                col = np.isin(day_values, covered_days[key]).astype(float)
                 if np.any(col[valid] > 0):
                     names.append(key)
                     cols_x.append(col)
