@@ -154,18 +154,19 @@ def _header_names(h: DataFrame, choices: Sequence[str]) -> DataFrame:
 def parsed_lines(files: DataFrame, sep: str = ";", readers: Sequence[str] = ("csv", "text")) -> tuple[DataFrame, DataFrame]:
     """Split the data lines of accepted text-like files into fields.
 
-    Returns ``(lines, headers)``: ``lines`` has ``file_path, line_no, delimiter, fields`` for
-    every non-blank data line; ``headers`` has per-file ``reader, delimiter, names``.
+    Returns ``(lines, headers)``: ``lines`` has ``file_path, line_no, delimiter, names, fields``
+    for every non-blank data line, the file's header names carried along so no join back to
+    the files is needed; ``headers`` has per-file ``reader, delimiter, names``.
     """
     choices = list(dict.fromkeys([sep, *SNIFF_DELIMITERS]))
     h = _header_names(_choose_delimiters(files, sep), choices)
     h = h.where(F.col("reader").isin(*readers))
     # Lines are exploded from the same row that holds the header, so no join is needed.
-    lines = h.select("file_path", "header_no", "delimiter", F.posexplode("_lines").alias("_pos", "line"))
+    lines = h.select("file_path", "header_no", "delimiter", "names", F.posexplode("_lines").alias("_pos", "line"))
     lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("int"))
     lines = lines.where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
     fields = F.transform(split_fields_by(F.col("line"), F.col("delimiter"), choices), unquote)
-    return lines.select("file_path", "line_no", "delimiter", fields.alias("fields")), h.drop("_lines")
+    return lines.select("file_path", "line_no", "delimiter", "names", fields.alias("fields")), h.drop("_lines")
 
 
 def _field(names: str, name: str) -> Column:
@@ -179,10 +180,9 @@ def scan_exports(files: DataFrame, reader: str, sep: str = ";") -> DataFrame:
     Files whose header is not the twelve export names are skipped, as are lines with another
     field count. ``NA`` or an empty field is null; timestamps stay text.
     """
-    lines, h = parsed_lines(files, sep, readers=[reader])
-    good = h.where(F.col("names") == F.array(*[F.lit(c) for c in EXPORT_COLUMNS]))
-    rows = lines.join(good.select("file_path", "names"), ["file_path"], "inner")
-    rows = rows.where(F.size("fields") == len(EXPORT_COLUMNS))
+    lines, _ = parsed_lines(files, sep, readers=[reader])
+    good = F.coalesce(F.col("names") == F.array(*[F.lit(c) for c in EXPORT_COLUMNS]), F.lit(False))
+    rows = lines.where(good & (F.size("fields") == len(EXPORT_COLUMNS)))
 
     return rows.select("file_path", "line_no", "delimiter", *export_columns(lambda name: missing_to_null(_field("names", name))))
 
@@ -240,9 +240,8 @@ def ingest_price_exports(files: DataFrame, sep: str = ";") -> tuple[DataFrame, D
     )
     h = h.withColumn("reason", reason)
     rejected = h.where(F.col("reason").isNotNull()).select("file_path", "reason")
-    accepted = h.where(F.col("reason").isNull())
     lines, _ = parsed_lines(files, sep)
-    rows = lines.join(accepted.select("file_path", "names"), ["file_path"], "inner")
+    rows = lines.where(has_cols)
     same_count = F.size("fields") == F.size("names")
     ds = parse_export_time(_field("names", "timeClose"))
     close = missing_to_null(_field("names", "close")).try_cast("double")
