@@ -2,11 +2,12 @@
 
 The history lives under one root folder:
 
-* ``snapshots/<version>-<id>/``: the whole table after a merge, one row per
+* ``snapshots/<version>-<id>/month=<yyyy-MM>/``: the months a merge rewrote, one row per
   ``venue, symbol, ds`` with ``y`` and ``loaded_at``;
+* ``incoming/<batch>-<id>/``: a batch's valid rows, staged once;
 * ``quarantine/<batch>-<id>/``: the rejected rows of a batch;
 * ``_log/``: one appended row per committed merge (``version, batch_id, snapshot,
-  quarantine``).
+  quarantine, months``).
 
 A merge writes its snapshot and quarantine first and appends its log row last, so a stop
 part-way leaves an unreferenced folder that is never read, and the batch is applied again on
@@ -14,9 +15,10 @@ restart. A batch already in the log is skipped, so reruns change nothing. Becaus
 of a key is the largest ``(loaded_at, y)``, an associative choice, the result does not depend
 on how rows are cut into batches or in which order batches arrive.
 
-Each merge reads the previous snapshot from storage, which also cuts the lineage between
-batches. The merge rewrites the table, so batches should be large (a load, not a row); the
-shuffle is one ``groupBy`` on the key with map-side partial aggregation.
+A merge rewrites only the months its batch touches, reading their current rows from storage
+(which also cuts the lineage between batches); loads of recent bars therefore cost in
+proportion to the recent months, not the whole history. The shuffle is one ``groupBy`` on
+the key with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from quillcast.operators import cleaning
 
 KEYS = ["venue", "symbol", "ds"]
-LOG_SCHEMA = "version bigint, batch_id string, snapshot string, quarantine string"
+LOG_SCHEMA = "version bigint, batch_id string, snapshot string, quarantine string, months array<string>"
+EMPTY_SCHEMA = "venue string, symbol string, ds timestamp_ntz, y double, loaded_at timestamp_ntz"
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame | None:
@@ -55,12 +58,31 @@ def is_applied(spark: SparkSession, root: str, batch_id: str) -> bool:
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
+def month_paths(spark: SparkSession, root: str, months: list[str] | None = None) -> list[str]:
+    """Folders holding the current rows of each month (of ``months``, or of every month).
+
+    A month's rows live in the newest committed version that rewrote it. The list has one
+    entry per month of history, so its size follows the calendar, not the rows.
+    """
+    log = _log(spark, root)
+    if log is None:
+        return []
+    written = log.select("version", "snapshot", F.explode("months").alias("month"))
+    if months is not None:
+        written = written.where(F.col("month").isin(list(months)))
+    newest = written.groupBy("month").agg(F.max(F.struct("version", "snapshot")).alias("_v"))
+    return [f"{r['snapshot']}/month={r['month']}" for r in newest.select("month", "_v.snapshot").collect()]
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], EMPTY_SCHEMA)
+    return spark.read.schema(EMPTY_SCHEMA).parquet(*paths)
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The current history: ``venue, symbol, ds, y, loaded_at`` (empty before any merge)."""
-    head = latest_commit(spark, root)
-    if head is None:
-        return spark.createDataFrame([], "venue string, symbol string, ds timestamp_ntz, y double, loaded_at timestamp_ntz")
-    return spark.read.parquet(head["snapshot"])
+    return _read(spark, month_paths(spark, root))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
@@ -75,7 +97,10 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
 def merge_bars(spark: SparkSession, root: str, batch_id: str, bars: DataFrame) -> bool:
     """Validates raw price bars and merges them into the history as one committed batch.
 
-    Returns ``False`` when ``batch_id`` was already committed, in which case nothing changes.
+    Only the months (of ``ds``) that the batch touches are rewritten: their current rows and
+    the batch's valid rows are reduced to one row per key and written as a new version of
+    those months. Returns ``False`` when ``batch_id`` was already committed, in which case
+    nothing changes.
     """
     root = root.rstrip("/")
     if is_applied(spark, root, batch_id):
@@ -85,9 +110,19 @@ def merge_bars(spark: SparkSession, root: str, batch_id: str, bars: DataFrame) -
     token = uuid.uuid4().hex
     quarantine = f"{root}/quarantine/{batch_id}-{token}"
     cleaning.quarantine_rows(bars).write.parquet(quarantine)
+    month = F.date_format(F.col("ds"), "yyyy-MM")
     incoming = cleaning.valid_bar_rows(bars)
-    merged = incoming if head is None else spark.read.parquet(head["snapshot"]).unionByName(incoming)
+    staged = f"{root}/incoming/{batch_id}-{token}"
+    incoming.withColumn("month", month).write.partitionBy("month").parquet(staged)
+    incoming = spark.read.schema(f"{EMPTY_SCHEMA}, month string").parquet(staged)
+    months = sorted(r["month"] for r in incoming.select("month").distinct().collect())
     snapshot = f"{root}/snapshots/{version:012d}-{token}"
-    cleaning.latest_per_day(merged, ["venue", "symbol"]).write.parquet(snapshot)
-    spark.createDataFrame([(version, batch_id, snapshot, quarantine)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_log")
+    if months:
+        current = _read(spark, month_paths(spark, root, months))
+        merged = current.unionByName(incoming.drop("month"))
+        latest = cleaning.latest_per_day(merged, ["venue", "symbol"])
+        latest.withColumn("month", month).write.partitionBy("month").parquet(snapshot)
+    spark.createDataFrame([(version, batch_id, snapshot, quarantine, months)], LOG_SCHEMA).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{root}/_log")
     return True

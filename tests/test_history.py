@@ -71,3 +71,18 @@ def test_stream_restart_with_late_and_repeated_rows(spark, odd, tmp_path):
     assert first <= got.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(f"{root}/_log").select("batch_id").distinct().count() == spark.read.parquet(f"{root}/_log").count()
+
+
+def test_a_late_load_rewrites_only_its_months(spark, odd, tmp_path):
+    bars = prices.price_bars(spark, odd)
+    root = str(tmp_path / "months")
+    history.merge_bars(spark, root, "all", bars)
+    valid = prices.cleaning.valid_bar_rows(bars)
+    last_month = valid.agg(F.max(F.date_format("ds", "yyyy-MM"))).first()[0]
+    late = bars.where(F.substring("time_close", 1, 7) == last_month)
+    before = set(history.month_paths(spark, root))
+    history.merge_bars(spark, root, "late", late)
+    after = set(history.month_paths(spark, root))
+    changed = after - before
+    assert len(changed) == 1 and changed.pop().endswith(f"month={last_month}")
+    assert spark.read.parquet(f"{root}/_log").where("batch_id = 'late'").first()["months"] == [last_month]
