@@ -142,8 +142,8 @@ def _train_and_score(spark: SparkSession, data_dir: str, name: str, trees: int,
         weight = "weight"
     path = forest.save_forest(forest.fit_forest(train, trees, depth, seed, weight), f"{out}/forest")
     scored = forest.predict(forest.load_forest(path), rows.where(F.col("part") == "test"), keep=["specimen_id", "class_name"])
-    scored.select("specimen_id", "label", "prediction").write.parquet(f"{out}/test_predictions")
-    return spark.read.parquet(f"{out}/test_predictions").join(scored.select("specimen_id", "class_name", "probability"), ["specimen_id"], "inner")
+    scored.select("specimen_id", "label", "prediction", "class_name", "probability").write.parquet(f"{out}/test_predictions")
+    return spark.read.parquet(f"{out}/test_predictions")
 
 
 def forest_predict(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 5, seed: int = 42) -> DataFrame:
