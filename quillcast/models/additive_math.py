@@ -107,9 +107,15 @@ def hinge(t: np.ndarray, cps: np.ndarray) -> np.ndarray:
     return np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0))
 
 
-def _ridge(a: np.ndarray, y: np.ndarray, prec: np.ndarray, sigma2: float) -> np.ndarray:
-    g = a.T @ a / sigma2 + np.diag(prec)
-    return np.linalg.solve(g + 1e-10 * np.eye(len(prec)), a.T @ y / sigma2)
+def _gram(a: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(a'a, a'y)``: all a ridge step needs of the data, computed once per design matrix."""
+    return a.T @ a, a.T @ y
+
+
+def _ridge(gram: tuple[np.ndarray, np.ndarray], prec: np.ndarray, sigma2: float) -> np.ndarray:
+    ata, aty = gram
+    g = ata / sigma2 + np.diag(prec)
+    return np.linalg.solve(g + 1e-10 * np.eye(len(prec)), aty / sigma2)
 
 
 def _sigma_update(sse: float, n: int) -> float:
@@ -121,12 +127,15 @@ def _sigma_update(sse: float, n: int) -> float:
 
 
 def _penalised(
-    a: np.ndarray, y: np.ndarray, prec: np.ndarray, l1: np.ndarray, sigma: float, theta: np.ndarray, iters: int = 30
+    gram: tuple[np.ndarray, np.ndarray], prec: np.ndarray, l1: np.ndarray, sigma: float, theta: np.ndarray, iters: int = 30
 ) -> np.ndarray:
-    """Mode of a Gaussian likelihood with Gaussian (``prec``) and Laplace (``l1``) priors, by IRLS."""
+    """Mode of a Gaussian likelihood with Gaussian (``prec``) and Laplace (``l1``) priors, by IRLS.
+
+    ``gram`` is :func:`_gram` of the design matrix and target; the data enter only through it.
+    """
     for _ in range(iters):
         w = prec + np.where(l1 > 0, l1 / np.maximum(np.abs(theta), 1e-6), 0.0)
-        new = _ridge(a, y, w, sigma * sigma)
+        new = _ridge(gram, w, sigma * sigma)
         if np.max(np.abs(new - theta)) < 1e-9:
             theta = new
             break
@@ -187,8 +196,9 @@ def fit(
         a = np.hstack([t[:, None], np.ones((n, 1)), h, extra])
         theta = np.zeros(a.shape[1])
         theta[:2] = np.polyfit(t, ys, 1) if n > 1 else [0.0, float(ys[0])]
+        gram = _gram(a, ys)
         for _ in range(outer):
-            theta = _penalised(a, ys, prec, l1, sigma, theta)
+            theta = _penalised(gram, prec, l1, sigma, theta)
             sse = float(np.sum((ys - a @ theta) ** 2))
             new_sigma = _sigma_update(sse, n)
             if abs(new_sigma - sigma) <= 1e-9 * sigma:
@@ -220,7 +230,7 @@ def fit(
         for _ in range(outer * 2):
             f, jac = model(theta)
             target = ys - f + jac @ theta
-            proposal = _penalised(jac, target, prec, l1, sigma, theta, iters=10)
+            proposal = _penalised(_gram(jac, target), prec, l1, sigma, theta, iters=10)
             cur = objective(theta, sigma)
             alpha, new = 1.0, cur
             while alpha > 1e-4:
