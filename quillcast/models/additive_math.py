@@ -305,6 +305,5 @@ def simulate_bounds(
         else:
             trend = floor[cols] + (cap[cols] - floor[cols]) / (1.0 + np.exp(-np.clip(z, -60, 60)))
         paths = trend + seasonal[cols] + rng.normal(0.0, sigma, (draws, len(tc))) * y_scale
-        lower[cols] = np.quantile(paths, lo_q, axis=0)
-        upper[cols] = np.quantile(paths, hi_q, axis=0)
+        lower[cols], upper[cols] = np.quantile(paths, [lo_q, hi_q], axis=0)
     return lower, upper
