@@ -144,27 +144,42 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _seasonal(component: str, days: Column) -> Column:
+def _component_terms(component: str) -> Column:
+    """The model's terms of one component as ``(period, harmonic, fn, beta)`` structs, in fit order."""
     terms = F.arrays_zip("term_component", "term_period", "term_harmonic", "term_fn", "term_beta")
-    mine = F.filter(terms, lambda x: x["term_component"] == F.lit(component))
+    return F.filter(terms, lambda x: x["term_component"] == F.lit(component))
+
+
+def _seasonal(component: str, days: Column) -> Column:
+    """Sum of one component's Fourier terms at ``days``; its terms come from :func:`_with_term_lists`."""
     value = F.transform(
-        mine,
+        F.col(f"_terms_{component}"),
         lambda x: x["term_beta"] * F.when(
             x["term_fn"] == F.lit("sin"), F.sin(F.lit(2 * math.pi) * x["term_harmonic"] * days / x["term_period"])
         ).otherwise(F.cos(F.lit(2 * math.pi) * x["term_harmonic"] * days / x["term_period"])),
     )
-    has = F.exists(F.col("term_component"), lambda c: c == F.lit(component))
-    return F.when(has, _sum(value) * F.col("y_scale"))
+    return F.when(F.size(f"_terms_{component}") > 0, _sum(value) * F.col("y_scale"))
 
 
 def _holidays(ds: Column) -> Column:
-    terms = F.arrays_zip("holiday_beta", "holiday_days")
     day = ds.cast("date")
-    active = F.filter(terms, lambda x: F.array_contains(x["holiday_days"], day))
+    active = F.filter(F.col("_holiday_terms"), lambda x: F.array_contains(x["holiday_days"], day))
     has = F.size("holiday_name") > 0
     return F.when(has, _sum(F.transform(active, lambda x: x["holiday_beta"])) * F.col("y_scale"))
 
 
+def _with_term_lists(models: DataFrame) -> DataFrame:
+    """Adds per-component term lists and zipped holiday terms, built once per model row.
+
+    Higher-order functions run outside generated code, so whatever depends only on the model
+    is computed on the model table (one row per series) rather than on every timestamp.
+    """
+    return models.select(
+        "*", *[_component_terms(c).alias(f"_terms_{c}") for c in COMPONENTS],
+        F.arrays_zip("holiday_beta", "holiday_days").alias("_holiday_terms"),
+    )
+
+
 def trend_argument(days: Column) -> Column:
     """Linear trend in scaled units, or the logistic sigmoid's argument."""
     t = (days - F.col("d0")) / F.col("span")
@@ -175,7 +190,7 @@ def trend_argument(days: Column) -> Column:
 
 
 def _predicted(models: DataFrame, frame: DataFrame, keys: list[str]) -> DataFrame:
-    ok = models.where(F.col("status") == "ok")
+    ok = _with_term_lists(models.where(F.col("status") == "ok"))
     joined = frame.join(ok.drop("n", "first_ds", "last_ds", "status"), keys, "inner")
     days = epoch_days(F.col("ds"))
     z = trend_argument(days)
@@ -189,7 +204,8 @@ def _predicted(models: DataFrame, frame: DataFrame, keys: list[str]) -> DataFram
     )
     extra = F.coalesce(F.col("weekly"), F.lit(0.0)) + F.coalesce(F.col("yearly"), F.lit(0.0)) + F.coalesce(
         F.col("daily"), F.lit(0.0)) + F.coalesce(F.col("holidays"), F.lit(0.0))
-    return staged.withColumn("additive_terms", extra).withColumn("yhat", F.col("trend") + F.col("additive_terms"))
+    helpers = [f"_terms_{c}" for c in COMPONENTS] + ["_holiday_terms"]
+    return staged.drop(*helpers).withColumn("additive_terms", extra).withColumn("yhat", F.col("trend") + F.col("additive_terms"))
 
 
 def _output_columns(frame: DataFrame) -> list[str]:
