@@ -258,6 +258,9 @@ def forecast(
         return out
 
     n = max(int(models.sparkSession.sparkContext.defaultParallelism), 1)
+    # Only the columns the simulation reads go to Python; the model's term and holiday lists stay behind.
+    needed = ["d0", "span", "growth", "trend_k", "trend_m", "changepoints", "deltas", "sigma", "y_scale", "additive_terms"]
+    staged = staged.select(*dict.fromkeys([*keys, *out_cols, *needed]))
     return staged.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
