@@ -82,8 +82,8 @@ def _held_out(doc_id: Column) -> Column:
 
 def fitted_toxicity(spark: SparkSession, data_dir: str, docs: DataFrame) -> SentenceModel:
     """A toxicity model fitted to the labels of ``docs`` that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id")))
+    return fit_toxicity(docs, labels)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

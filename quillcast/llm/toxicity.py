@@ -65,8 +65,13 @@ class SentenceModel:
         return float(-np.expm1(log_clean)), found
 
 
-def fit_sentences(texts: Sequence[str], toxic: Sequence[int], steps: int = 200, sparsity: float = 2e-4) -> SentenceModel:
-    """Fits the sentence model to labelled documents, with most weights driven to zero."""
+def fit_sentences(texts: Sequence[str], toxic: Sequence[int], steps: int = 300, sparsity: float = 3e-4, hidden: float = 0.5) -> SentenceModel:
+    """Fits the sentence model to labelled documents, with most weights driven to zero.
+
+    Each step hides a random share of the vocabulary. Otherwise the most frequent offending words
+    would explain most toxic documents, and the rest would never be learnt. The last third of the
+    steps hides nothing and moves only the weights that are left, to set the level of the scores.
+    """
     documents, sentences, words = [], [], []
     ids: dict[str, int] = {}
     for d, text in enumerate(texts):
@@ -92,36 +97,44 @@ def fit_sentences(texts: Sequence[str], toxic: Sequence[int], steps: int = 200,
     share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
     weights, bias = np.zeros(len(names) + 1), -4.0
     slow, fast, step_b = np.zeros_like(weights), np.zeros_like(weights), [0.0, 0.0]
+    draw = np.random.default_rng(0)
     for t in range(1, steps + 1):
-        odds = bias + np.bincount(sentences, weights[of_word].sum(axis=1)[words], len(documents))
+        final = 3 * t > 2 * steps
+        shown = final | (draw.random(len(ids)) >= hidden)
+        odds = bias + np.bincount(sentences, (weights[of_word].sum(axis=1) * shown)[words], len(documents))
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         clean = np.bincount(documents, np.log1p(-np.minimum(p, 1 - 1e-12)), len(y))
         pull = np.where(y == 1, np.exp(clean) / np.maximum(-np.expm1(clean), 1e-6), -1.0) * share
         slope = p * pull[documents]
-        by_word = np.bincount(words, slope[sentences], len(ids))
+        by_word = np.bincount(words, slope[sentences], len(ids)) * shown
         g = np.bincount(of_word.ravel(), np.repeat(by_word, 3), len(weights))
         slow, fast = 0.9 * slow + 0.1 * g, 0.99 * fast + 0.01 * g * g
         rate = 0.2 / (np.sqrt(fast / (1 - 0.99**t)) + 1e-5)
-        weights += rate * slow / (1 - 0.9**t)
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * sparsity, 0)
+        weights += rate * slow / (1 - 0.9**t) * ((weights != 0) | (not final))
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * sparsity * (not final), 0)
         weights[-1] = 0.0
         step_b = [0.9 * step_b[0] + 0.1 * slope.sum(), 0.99 * step_b[1] + 0.01 * slope.sum() ** 2]
         bias += 0.1 * step_b[0] / (1 - 0.9**t) / (np.sqrt(step_b[1] / (1 - 0.99**t)) + 1e-5)
     return SentenceModel(float(bias), {f: float(w) for f, w in zip(names, weights, strict=False) if w})
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> SentenceModel:
-    """Fits a model to columns ``text`` and ``toxic`` (1 or 0).
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS
+) -> SentenceModel:
+    """Fits a model to the texts of ``docs`` and the column ``toxic`` (1 or 0) of ``labels``, by ``doc_id``.
 
-    It takes up to ``sample_rows`` documents of each class, chosen by a hash of the text, among
-    those of up to ``sample_chars`` characters. Null texts and labels take no part. Without a toxic
-    document every score is near 0.
+    It takes up to ``sample_rows`` labels of each class, chosen by a hash of the id, and leaves out
+    texts of over ``sample_chars`` characters. Null ids, texts and labels take no part. Without a
+    toxic document every score is near 0.
     """
-    usable = labelled.where((F.length("text") <= sample_chars) & (F.length("text") > 0))
-    picked = [usable.where(F.col("toxic") == c).select("text", "toxic").orderBy(F.xxhash64("text")).limit(sample_rows) for c in (0, 1)]
-    rows = [r for part in picked for r in part.collect()]
+    known = labels.where("doc_id is not null").select("doc_id", "toxic")
+    picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (0, 1)]
+    # Two samples of ids at most are broadcast, so no text moves but those that are fitted.
+    texts = docs.where(F.length("text").between(1, sample_chars)).select("doc_id", "text")
+    rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "toxic").collect()
     if not any(r["toxic"] for r in rows):
         return SentenceModel(-30.0, {})
+    rows.sort()
     return fit_sentences([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
