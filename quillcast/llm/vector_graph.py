@@ -155,7 +155,7 @@ def _search_shard(index: pa.Table, queries: pa.Table, nearest: int) -> pa.Table:
     vectors = graph["vectors"].reshape(n, -1)
     directions = q / np.sqrt(np.einsum("nd,nd->n", q, q))[:, None]
     lifted = np.column_stack([directions, np.zeros(len(q))]).astype(np.float32)
-    found, _ = beam_search(_lifted(vectors), graph["edges"].reshape(n, -1), graph["entries"], lifted, max(BEAM, 2 * nearest))
+    found, _ = beam_search(_lifted(vectors), graph["edges"].reshape(n, -1), graph["entries"], lifted, max(2 * BEAM, 2 * nearest))
     i, j = np.nonzero(found >= 0)
     place = found[i, j]
     score = np.einsum("pd,pd->p", q[i], vectors[place])
