@@ -32,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
-            return edges
+            roots = edges.select(F.col("component").alias("node"), "component").distinct()
+            return edges.unionByName(roots)
         before = state
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         larger = _tied(_least(both), both.where("component > node"))

@@ -7,6 +7,7 @@ sentences offend, though no sentence was ever labelled.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -47,22 +48,25 @@ class SentenceModel:
         return value
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """A text's score from 0 to 1, and the sentences (start, end, score) that offend more likely than not."""
-        known, quiet, log_clean, found = self._words, 0, 0.0, []
+        """A text's score from 0 to 1, and the sentences (start, end, score) that offend more likely than not.
+
+        A sentence counts by how far it is above one without any telling word. Otherwise harmless
+        sentences would add up, and every very long text would be toxic.
+        """
+        known, log_clean, found = self._words, 0.0, []
+        level = 1 / (1 + math.exp(-self.bias))
         for m in _SENTENCE.finditer(text or ""):
             odds = 0.0
             for word in _WORD.findall(m[0].lower()):
                 value = known.get(word)
                 odds += self._word(word) if value is None else value
-            if odds == 0.0:
-                quiet += 1
+            if odds <= 0.0:
                 continue
-            odds += self.bias
-            log_clean -= np.logaddexp(0.0, odds)
-            if odds > 0:
-                found.append((*m.span(), float(1 / (1 + np.exp(-odds)))))
-        log_clean -= quiet * np.logaddexp(0.0, self.bias)
-        return float(-np.expm1(log_clean)), found
+            p = 1 / (1 + math.exp(-odds - self.bias))
+            log_clean += math.log1p(level - min(p, 1 - 1e-12))
+            if p > 0.5:
+                found.append((*m.span(), p))
+        return -math.expm1(log_clean), found
 
 
 def fit_sentences(texts: Sequence[str], toxic: Sequence[int], steps: int = 300, sparsity: float = 3e-4, hidden: float = 0.5) -> SentenceModel:
