@@ -69,7 +69,7 @@ class SentenceModel:
         return -math.expm1(log_clean), found
 
 
-def fit_sentences(texts: Sequence[str], toxic: Sequence[int], steps: int = 300, sparsity: float = 3e-4, hidden: float = 0.5) -> SentenceModel:
+def fit_sentences(texts: Sequence[str], toxic: Sequence[int], steps: int = 300, sparsity: float = 6e-4, hidden: float = 0.5) -> SentenceModel:
     """Fits the sentence model to labelled documents, with most weights driven to zero.
 
     Each step hides a random share of the vocabulary. Otherwise the most frequent offending words
