@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The one accepted close-time layout: four-digit year, literal T, three fraction digits and a
 # literal trailing Z (not a zone shift). Hours, minutes and seconds are range-checked here; the
 # calendar date is checked by a strict date parse.
-EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z$"
+EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z\z"
 EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 

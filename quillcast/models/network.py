@@ -28,6 +28,8 @@ from quillcast.session import ship_package
 
 # Adam step size and moment decays, and the probability floor of the reported log loss.
 LEARNING_RATE = 0.001
+# Parts of the training rows that are trained side by side in an epoch.
+SHARDS = 2
 BETA1, BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 PROB_FLOOR = 1e-7
 
@@ -131,19 +133,18 @@ def _matrix(features: pd.Series) -> np.ndarray:
 
 def train(
     train_rows: DataFrame, shape: Shape, epochs: int = 12, batch: int = 32, seed: int = 42,
-    validation: DataFrame | None = None, rows_per_shard: int = 4096, max_shards: int | None = None,
-    id_col: str = "id",
+    validation: DataFrame | None = None, shards: int = SHARDS, id_col: str = "id",
 ) -> tuple[np.ndarray, list[dict]]:
     """Trains on ``id, features (array), label`` rows; returns the weights and per-epoch history.
 
     ``history`` rows hold ``epoch, loss, accuracy`` over the training rows during the epoch
     and, with ``validation``, ``val_loss, val_accuracy`` after it.
+
+    Each epoch trains on ``shards`` random parts side by side and averages their weights. The result
+    depends on ``shards``, so it is the caller's choice and not derived from the cluster or the table.
     """
     spark = train_rows.sparkSession
     ship_package(spark)
-    n = train_rows.count()
-    cap = max_shards or max(int(spark.sparkContext.defaultParallelism), 1)
-    shards = max(1, min(cap, n // max(rows_per_shard, 1)))
     w = init_weights(shape, seed)
     m = np.zeros_like(w)
     v = np.zeros_like(w)
@@ -185,7 +186,7 @@ def train(
         order = F.xxhash64(F.col(id_col), F.lit(epoch), F.lit(seed))
         shuffled = (
             train_rows.select(id_col, "features", "label", order.alias("_order"))
-            .repartition(shards, F.pmod(F.col("_order"), F.lit(shards)))
+            .repartitionById(shards, F.pmod(F.col("_order"), F.lit(shards)).cast("int"))
             .sortWithinPartitions("_order", id_col)
         )
         parts = shuffled.mapInPandas(run, out_schema)

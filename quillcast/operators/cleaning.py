@@ -20,7 +20,7 @@ SERIES_KEYS = ["venue", "symbol"]
 
 def normalise_symbol(c: Column) -> Column:
     """Symbol with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.trim(c))
+    return F.upper(F.trim(c, F.lit(" \t\n\r\f\v")))
 
 
 def reject_reason(time_close: Column, close: Column) -> Column:

@@ -125,24 +125,23 @@ def ingest_price_exports(spark: SparkSession, data_dir: str, sep: str = ";") ->
     return spark.read.parquet(f"{out}/rows")
 
 
-def upsert_price_history(spark: SparkSession, data_dir: str, batches: int = 4, root: str | None = None) -> DataFrame:
-    """Merges the price bars into a persistent daily history in ``batches`` loads.
+def upsert_price_history(spark: SparkSession, data_dir: str, batches: int = 1, root: str | None = None) -> DataFrame:
+    """Merges the price bars into a persistent daily history at ``root``, by default a fresh folder.
 
-    A load is every bar of a set of source files (by a hash of the file name), as files arrive
-    together. Loads already committed under ``root`` are skipped, so a rerun or a restart
-    after a stop finishes the same table. ``root`` defaults to a fresh folder.
+    Only source files that are new or changed since earlier runs are read. They are merged in
+    ``batches`` loads (by a hash of the file name), so a restart after a stop repeats one load at most.
     """
     bars = price_bars(spark, data_dir)
     root = root or run_dir(spark, "upsert_price_history")
     load = F.pmod(F.xxhash64(F.coalesce(F.col("source_file"), F.lit(""))), F.lit(batches))
     for b in range(batches):
-        history.merge_bars(spark, root, f"load-{batches}-{b}", bars.where(load == b))
+        history.merge_new_files(spark, root, bars.where(load == b) if batches > 1 else bars)
     return history.read_history(spark, root)
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streams the price bar table into a daily history and returns the history once caught up."""
     root = root or run_dir(spark, "stream_price_bars")
-    query = start_price_stream(spark, data_dir, f"{root}/history", f"{root}/checkpoint", pattern="price_bars.parquet")
+    query = start_price_stream(spark, f"{data_dir.rstrip('/')}/price_bars.parquet", f"{root}/history", f"{root}/checkpoint")
     query.awaitTermination()
     return history.read_history(spark, f"{root}/history")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,10 +179,10 @@ def glyph_split(spark: SparkSession, data_dir: str, name: str, test_frac: float
     kept, rejected = flattened_glyphs(glyphs(spark, data_dir))
     rejected.write.parquet(f"{out}/rejected")
     split = sampling.stratified_split(kept, "label", "glyph_id", test_frac, seed)
-    train = sampling.column_rank(split.where(F.col("part") == "train").drop("part"), "glyph_id")
-    cut = F.ceil(F.col("_n") * F.lit(1.0 - validation_frac))
-    train = train.select("glyph_id", "features", "label", F.when(F.col("_rank") > cut, "validation").otherwise("train").alias("part"))
-    rows = train.unionByName(split.where(F.col("part") == "test").select("glyph_id", "features", "label", "part"))
+    train = split.where(F.col("part") == "train").select("glyph_id")
+    last = sampling.nth_smallest(train, "glyph_id", math.ceil(train.count() * (1.0 - validation_frac)))
+    late = (F.col("part") == "train") & (F.col("glyph_id") > F.lit(last))
+    rows = split.select("glyph_id", "features", "label", F.when(late, "validation").otherwise(F.col("part")).alias("part"))
     rows.write.partitionBy("part").parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
     classes = kept.agg(F.max("label")).first()[0]
@@ -203,9 +205,10 @@ def mlp_fit(spark: SparkSession, data_dir: str, epochs: int = 12, batch: int = 3
     """Trains the glyph network, saves its weights, and returns the training summary."""
     if not 5 <= epochs <= 50 or batch not in (16, 32, 64):
         raise ValueError("epochs must be 5 to 50 and batch 16, 32 or 64")
-    train, validation, _, shape, _, _ = _train_network(spark, data_dir, "mlp_fit", epochs, batch)
+    train, validation, test, shape, _, _ = _train_network(spark, data_dir, "mlp_fit", epochs, batch)
+    classes = train.unionByName(validation).unionByName(test).select("label").distinct().count()
     return spark.createDataFrame(
-        [(train.count(), validation.count(), epochs, shape.classes, shape.parameters)],
+        [(train.count(), validation.count(), epochs, classes, shape.parameters)],
         "n_train bigint, n_validation bigint, epochs int, classes int, parameters bigint",
     )
 

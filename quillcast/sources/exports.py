@@ -52,12 +52,15 @@ def _field_pattern(sep: str) -> str:
     # Possessive runs keep the matcher from stacking one frame per character, so quoted
     # fields thousands of characters long do not overflow the JVM stack.
     s = re.escape(sep)
-    return f'(?:^|{s})("(?:[^"]++|"")*+"|[^{s}]*+)'
+    return f'{s}("(?:[^"]++|"")*+"|[^{s}]*+)'
 
 
 def split_fields(line: Column, sep: str) -> Column:
-    """CSV fields of one line for a fixed separator, outer quotes kept."""
-    return F.regexp_extract_all(line, F.lit(_field_pattern(sep)), 1)
+    """CSV fields of one line for a fixed separator, outer quotes kept.
+
+    A separator is put before the line, so that every match has one and an empty first field counts.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_pattern(sep)), 1)
 
 
 def split_fields_by(line: Column, sep: Column, choices: Sequence[str]) -> Column:
@@ -99,11 +102,20 @@ def is_blank(line: Column) -> Column:
     return F.trim(line, F.lit(" \t")) == ""
 
 
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that later expressions read instead of repeating its computation.
+
+    The optimizer copies a plain column's expression into everything that uses it, but not the
+    output of a generator.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def file_headers(files: DataFrame) -> DataFrame:
     """Per file: extension, reader, header line (the first non-blank line) and its number."""
     body = F.regexp_replace(F.col("content"), BOM_PATTERN, "")
     lines = F.transform(F.split(body, "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
-    staged = files.select("file_path", lines.alias("_lines"))
+    staged = _computed_once(files.select("file_path", "content"), "_lines", lines).drop("content")
     content = F.filter(F.col("_lines"), lambda l: ~is_blank(l))
     pos = F.array_position(F.transform(F.col("_lines"), lambda l: ~is_blank(l)), True)
     ext = extension(F.col("file_path"))
@@ -143,12 +155,12 @@ def sniff_delimiter(header: Column, choices: Sequence[str] = SNIFF_DELIMITERS) -
 def _choose_delimiters(files: DataFrame, sep: str) -> DataFrame:
     h = file_headers(files)
     delim = F.when(F.col("reader") == "csv", F.lit(sep)).when(F.col("reader") == "text", sniff_delimiter(F.col("header")))
-    return h.withColumn("delimiter", delim)
+    return _computed_once(h, "delimiter", delim)
 
 
 def _header_names(h: DataFrame, choices: Sequence[str]) -> DataFrame:
     names = F.transform(split_fields_by(F.col("header"), F.col("delimiter"), choices), lambda f: F.trim(unquote(f)))
-    return h.withColumn("names", names)
+    return _computed_once(h, "names", names)
 
 
 def parsed_lines(files: DataFrame, sep: str = ";", readers: Sequence[str] = ("csv", "text")) -> tuple[DataFrame, DataFrame]:
@@ -166,12 +178,13 @@ def parsed_lines(files: DataFrame, sep: str = ";", readers: Sequence[str] = ("cs
     lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("int"))
     lines = lines.where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
     fields = F.transform(split_fields_by(F.col("line"), F.col("delimiter"), choices), unquote)
-    return lines.select("file_path", "line_no", "delimiter", "names", fields.alias("fields")), h.drop("_lines")
+    fielded = _computed_once(lines, "fields", fields)
+    return fielded.select("file_path", "line_no", "delimiter", "names", "fields"), h.drop("_lines")
 
 
 def _field(names: str, name: str) -> Column:
     idx = F.array_position(F.col(names), name)
-    return F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int")))
+    return F.when(idx > 0, F.get(F.col("fields"), (idx - 1).cast("int")))
 
 
 def scan_exports(files: DataFrame, reader: str, sep: str = ";") -> DataFrame:

@@ -6,6 +6,7 @@ The history lives under one root folder:
   ``venue, symbol, ds`` with ``y`` and ``loaded_at``;
 * ``incoming/<batch>-<id>/``: a batch's valid rows, staged once;
 * ``quarantine/<batch>-<id>/``: the rejected rows of a batch;
+* ``files/batch=<batch>/``: the source files a load read, with their row counts and content sums;
 * ``_log/``: one appended row per committed merge (``version, batch_id, snapshot,
   quarantine, months``).
 
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +96,43 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*paths)
 
 
+def unread_files(spark: SparkSession, root: str, bars: DataFrame) -> DataFrame:
+    """Source files whose rows no committed load has read: ``source_file, rows, content``.
+
+    A file counts as read only with the same number of rows and the same content, so one that has
+    grown or changed since is read again. That is harmless, as the newest row of a day wins.
+    """
+    row = F.xxhash64("venue", "symbol", "time_close", "close", "loaded_at")
+    now = bars.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.pmod(row, F.lit(1 << 31))).alias("content"))
+    log = _log(spark, root)
+    if log is None:
+        return now
+    schema = "source_file string, rows bigint, content bigint, batch string"
+    try:
+        known = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/files")
+    except AnalysisException as exc:  # only other batches were merged so far
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return now
+    applied = known.join(log.select(F.col("batch_id").alias("batch")), "batch", "left_semi")
+    return now.join(applied, ["source_file", "rows", "content"], "left_anti")
+
+
+def merge_new_files(spark: SparkSession, root: str, bars: DataFrame) -> bool:
+    """Merges the bars of all source files that are new or changed since the last load.
+
+    Returns ``False`` when there are none. A load that stops part-way is not committed, and the
+    next one reads its files again.
+    """
+    batch = f"load-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/files/batch={batch}"
+    unread_files(spark, root, bars).write.parquet(path)
+    files = spark.read.schema("source_file string, rows bigint, content bigint").parquet(path)
+    if files.isEmpty():
+        return False
+    return merge_bars(spark, root, batch, bars.join(files.select("source_file"), "source_file", "left_semi"))
+
+
 def merge_bars(spark: SparkSession, root: str, batch_id: str, bars: DataFrame) -> bool:
     """Validates raw price bars and merges them into the history as one committed batch.
 

@@ -1,7 +1,7 @@
 """Keeping the daily close history current from an append-only stream of price bars.
 
 The stream is stateless: each micro-batch of raw bars is validated and merged into the history
-table of :mod:`quillcast.sources.history` under the micro-batch's id. Structured Streaming
+table of :mod:`quillcast.sources.history` under the ids of the query and the micro-batch. Structured Streaming
 replays an interrupted micro-batch with the same id after a restart from its checkpoint, and
 the history skips ids it has already committed, so every micro-batch lands exactly once.
 There is no watermark: a bar loaded weeks after its day still updates that day, and repeated
@@ -33,7 +33,9 @@ def start_price_stream(
     bars = stream.parquet(folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        history.merge_bars(batch.sparkSession, root, f"stream-{batch_id}", batch)
+        # The query's id is kept in its checkpoint, so another stream's batches have other names.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        history.merge_bars(batch.sparkSession, root, f"stream-{query}-{batch_id}", batch)
 
     writer = bars.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

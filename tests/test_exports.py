@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quillcast.plans import prices
 from quillcast.sources import exports
 
 
@@ -19,3 +20,42 @@ def test_empty_and_quoted_separator_fields(spark):
     df = spark.createDataFrame([('1;;"a;b";',)], "line string")
     fields = df.select(F.transform(exports.split_fields(F.col("line"), ";"), exports.unquote).alias("f")).first()["f"]
     assert fields == ["1", "", "a;b", ""]
+
+
+HEADER = "timeOpen;timeClose;timeHigh;timeLow;name;open;high;low;close;volume;marketCap;timestamp"
+
+
+def _made_up_exports(spark, folder):
+    """Two made-up export files with the cases that whole-file parsing must get right."""
+    lines = [
+        ";2025-11-21T23:59:59.999Z;;;\"A;\"\"B\"\"\";1;2;0.5;1.5;NA;7;s",  # empty first field, quoted separator
+        "o;2025-11-22T23:59:59.999Z;h;l;;1;2;0.5;NA;3;;s",
+        "too;few;fields",
+        "",
+        "o;not a date;h;l;N;1;2;0.5;2.5;3;7;",
+    ]
+    text = "\ufeff" + "\r\n".join([HEADER, *lines]) + "\r\n"
+    files = [("a/x.CSV", text), ("a/y.txt", text.replace(";", "|").replace('"A|', '"A;')), ("a/z.json", "{}")]
+    spark.createDataFrame(files, "file_path string, content string").write.parquet(f"{folder}/export_files.parquet")
+    return str(folder)
+
+
+def test_export_lines_by_value(spark, tmp_path):
+    data = _made_up_exports(spark, tmp_path)
+    rows = prices.scan_csv(spark, data).orderBy("line_no").collect()
+    assert [(r.line_no, r.time_open, r.name, r.close, r.volume, r.market_cap, r.stamp) for r in rows] == [
+        (2, None, 'A;"B"', 1.5, None, 7.0, "s"),
+        (3, "o", None, None, 3.0, None, "s"),
+        (6, "o", "N", 2.5, 3.0, 7.0, None),
+    ]
+    rows = prices.scan_sniffed_text(spark, data).orderBy("line_no").collect()
+    assert [(r.line_no, r.delimiter, r.name, r.close) for r in rows] == [(2, "|", 'A;"B"', 1.5), (3, "|", None, None), (6, "|", "N", 2.5)]
+    rows = prices.ingest_price_exports(spark, data).where("file_path = 'a/x.CSV'").orderBy("line_no").collect()
+    assert [(r.line_no, str(r.ds)[:10], r.close, r.valid) for r in rows] == [
+        (2, "2025-11-21", 1.5, True), (3, "2025-11-22", None, False), (4, "None", None, False), (6, "None", 2.5, False),
+    ]
+
+
+def test_files_are_split_once(spark, tmp_path):
+    plan = prices.scan_csv(spark, _made_up_exports(spark, tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(content") <= 2 and plan.count("regexp_extract_all") < 30

@@ -86,3 +86,52 @@ def test_a_late_load_rewrites_only_its_months(spark, odd, tmp_path):
     changed = after - before
     assert len(changed) == 1 and changed.pop().endswith(f"month={last_month}")
     assert spark.read.parquet(f"{root}/_log").where("batch_id = 'late'").first()["months"] == [last_month]
+
+
+def _differs(a, b) -> int:
+    return a.exceptAll(b).count() + b.exceptAll(a).count()
+
+
+def test_later_runs_take_in_new_and_changed_files(spark, odd, tmp_path):
+    bars = prices.price_bars(spark, odd)
+    first = F.pmod(F.xxhash64("source_file"), F.lit(3)) == 0
+    for name, rows in (("some", bars.where(first | (F.col("line_no") % 2 == 0))), ("all", bars)):
+        rows.write.parquet(str(tmp_path / name / "price_bars.parquet"))
+    root = str(tmp_path / "history")
+    for name in ("some", "all", "all"):
+        got = prices.upsert_price_history(spark, str(tmp_path / name), root=root)
+        want = prices.clean_price_series(spark, str(tmp_path / name)).select(*got.columns)
+        assert _differs(got, want) == 0
+    assert spark.read.parquet(f"{root}/_log").count() == 2
+
+
+def test_another_stream_adds_to_an_existing_history(spark, odd, tmp_path):
+    bars = prices.price_bars(spark, odd)
+    root = str(tmp_path / "history")
+    for part in (0, 1):
+        folder = str(tmp_path / f"bars{part}")
+        bars.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == part).write.parquet(folder)
+        start_price_stream(spark, folder, root, str(tmp_path / f"checkpoint{part}")).awaitTermination()
+    got = history.read_history(spark, root)
+    assert _differs(got, prices.clean_price_series(spark, odd).select(*got.columns)) == 0
+
+
+def test_stream_of_a_table_stored_as_a_folder(spark, odd, tmp_path):
+    prices.price_bars(spark, odd).repartition(3).write.parquet(str(tmp_path / "price_bars.parquet"))
+    got = prices.stream_price_bars(spark, str(tmp_path))
+    assert _differs(got, prices.clean_price_series(spark, odd).select(*got.columns)) == 0
+
+
+def test_close_times_and_symbols_are_cleaned_exactly(spark, tmp_path):
+    # Made-up bars: a line break after the time makes it invalid; a tab around a symbol does not count.
+    good = "2025-11-21T23:59:59.999Z"
+    rows = [("x", "\tabc-usd ", good, 1.0), ("x", "ABC-USD", good + "\n", 2.0), ("x", "ABC-USD\n", good.replace("21T", "22T"), 3.0)]
+    bars = spark.createDataFrame(rows, "venue string, symbol string, time_close string, close double")
+    bars = bars.withColumn("loaded_at", F.lit("2026-01-01").cast("timestamp_ntz")).withColumn("source_file", F.lit("f"))
+    bars.write.parquet(str(tmp_path / "price_bars.parquet"))
+    clean = prices.clean_price_series(spark, str(tmp_path)).orderBy("ds").collect()
+    assert [(r.symbol, r.y) for r in clean] == [("ABC-USD", 1.0), ("ABC-USD", 3.0)]
+    report = prices.quarantine_report(spark, str(tmp_path)).collect()
+    assert [(r.symbol, r.reason, r["rows"]) for r in report] == [("ABC-USD", "bad_time", 1)]
+    times = {r.raw: r.ts for r in prices.parse_timestamp(spark, str(tmp_path)).collect()}
+    assert times[good + "\n"] is None and times[good] is not None

@@ -34,7 +34,7 @@ def test_one_shard_is_plain_sequential_training(spark):
     y = (x[:, 0] + x[:, 1] > 0).astype(int)
     rows = [(i, [float(v) for v in x[i]], int(y[i])) for i in range(50)]
     df = spark.createDataFrame(rows, "id bigint, features array<double>, label int")
-    w, hist = network.train(df, shape, epochs=2, batch=16, seed=5)
+    w, hist = network.train(df, shape, epochs=2, batch=16, seed=5, shards=1)
     order = {r["id"]: r["o"] for r in df.select("id", F.xxhash64("id", F.lit(1), F.lit(5)).alias("o")).collect()}
     w0, m0, v0 = network.init_weights(shape, 5), np.zeros(shape.parameters), np.zeros(shape.parameters)
     t = 0
@@ -47,11 +47,10 @@ def test_one_shard_is_plain_sequential_training(spark):
     assert len(hist) == 2 and all(0 <= h["accuracy"] <= 1 for h in hist)
 
 
-def test_column_rank_is_exact(spark):
-    ids = [5, 3, 900, 17, 18, 2, 44, 1000, 999, 6]
-    df = spark.createDataFrame([(i, f"r{i}") for i in ids], "gid bigint, tag string")
-    got = {r["gid"]: r["_rank"] for r in sampling.column_rank(df, "gid", buckets=4).collect()}
-    assert got == {g: k + 1 for k, g in enumerate(sorted(ids))}
+def test_nth_smallest_is_exact(spark):
+    ids = [*range(1000), 10**15]  # one far value must not matter
+    df = spark.createDataFrame([(i,) for i in ids], "gid bigint")
+    assert [sampling.nth_smallest(df, "gid", n) for n in (0, 1, 2, 500, 900, 1000, 1001, 1002)] == [None, 0, 1, 499, 899, 999, 10**15, None]
 
 
 def test_network_jobs_report_consistent_shapes(spark, sf01):
@@ -78,7 +77,7 @@ def test_sharded_training_learns_separable_classes(spark):
     y = (x[:, 0] > 0).astype(int)
     df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(y[i])) for i in range(600)],
                                "id bigint, features array<double>, label int").repartition(3)
-    w, hist = network.train(df, shape, epochs=15, batch=16, seed=1, rows_per_shard=150, max_shards=3)
+    w, hist = network.train(df, shape, epochs=15, batch=16, seed=1, shards=3)
     score = network.evaluate(df, w, shape)
     assert np.all(np.isfinite(w))
     assert score["n"] == 600 and score["accuracy"] > 0.9
