@@ -3,9 +3,8 @@
 A series is ``venue`` plus ``symbol`` trimmed and upper-cased. Among the valid rows of one
 series and day, the latest ``loaded_at`` wins and ties go to the larger close, so repeated rows,
 re-exports and row order never change the result, and a later correction replaces the value.
-The winner is a ``max`` over a ``(loaded_at, close)`` struct: an associative aggregate with
-map-side partial aggregation, so a venue or symbol holding a large share of rows is reduced on
-the map side before the shuffle.
+The winner is a ``max`` over a ``(loaded_at, close)`` struct. Rows are shuffled by series and day, so
+a venue or symbol holding a large share of rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -44,7 +43,9 @@ def tag_bars(bars: DataFrame) -> DataFrame:
 def latest_per_day(rows: DataFrame, keys: list[str], value: str = "y") -> DataFrame:
     """Keeps one row per ``keys + ds``: latest ``loaded_at``, then the larger value."""
     best = F.max(F.struct(F.col("loaded_at"), F.col(value)))
-    return rows.groupBy(*keys, "ds").agg(best.alias("_w")).select(
+    # Few rows repeat and the winner is a struct, for which Spark sorts: one sort after the shuffle
+    # is cheaper than one on either side of it.
+    return rows.repartition(*keys, "ds").groupBy(*keys, "ds").agg(best.alias("_w")).select(
         *keys, "ds", F.col(f"_w.{value}").alias(value), F.col("_w.loaded_at").alias("loaded_at")
     )
 

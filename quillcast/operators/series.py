@@ -151,14 +151,38 @@ def backtest_checkpoints(steps: DataFrame, keys: Sequence[str], every: int = 20)
     )
 
 
-def future_frame(history: DataFrame, keys: Sequence[str], periods: int) -> DataFrame:
-    """Every distinct history timestamp of each series plus ``periods`` daily steps after the last."""
+def step_after(last: Column, step: Column, frequency: str) -> Column:
+    """The ``step``-th date of a frequency strictly after ``last``, at midnight for all but days.
+
+    ``D``: days, at the time of ``last``; ``W``: Sundays; ``MS``: first days of months; ``ME``: last
+    days of months.
+    """
+    if frequency == "D":
+        return add_days(last, step)
+    day = last.cast("date")
+    if frequency == "W":
+        date = F.date_add(F.next_day(day, "Sun"), 7 * (step - 1))
+    elif frequency == "MS":
+        date = F.add_months(F.trunc(day, "month"), step)
+    elif frequency == "ME":
+        over = F.when(day == F.last_day(day), F.lit(0)).otherwise(F.lit(1))
+        date = F.last_day(F.add_months(F.trunc(day, "month"), step - over))
+    else:
+        raise ValueError(f"frequency {frequency!r} is not one of D, W, MS and ME")
+    return date.cast("timestamp_ntz")
+
+
+def future_frame(history: DataFrame, keys: Sequence[str], periods: int, frequency: str = "D") -> DataFrame:
+    """Every distinct history timestamp of each series plus ``periods`` steps after the last.
+
+    See :func:`step_after` for the frequencies.
+    """
     past = history.select(*keys, "ds").distinct().withColumn("is_history", F.lit(True))
     if periods <= 0:
         return past
     last = history.groupBy(*keys).agg(F.max("ds").alias("_last"))
     steps = last.select(*keys, "_last", F.explode(F.sequence(F.lit(1), F.lit(int(periods)))).alias("_i"))
-    ahead = steps.select(*keys, add_days(F.col("_last"), F.col("_i")).alias("ds"))
+    ahead = steps.select(*keys, step_after(F.col("_last"), F.col("_i"), frequency).alias("ds"))
     return past.unionByName(ahead.withColumn("is_history", F.lit(False)))
 
 

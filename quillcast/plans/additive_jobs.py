@@ -116,6 +116,56 @@ def additive_holidays(spark: SparkSession, data_dir: str, periods: int = 12, ci:
     return fc.select(*prices.KEYS, *FORECAST_COLUMNS, "holidays")
 
 
+def price_outlook_job(spark: SparkSession, data_dir: str, periods: int = 12, ci: float = 0.95) -> DataFrame:
+    """Forecast of every price series for its next weeks, month ends and month starts, never below zero.
+
+    One row per series, frequency (``W``, ``ME``, ``MS``) and date, with bounds at ``ci`` coverage. The
+    forecast of a series with fewer than two days is null.
+    """
+    keys = prices.KEYS
+    hist, out = _saved_price_series(spark, data_dir, "price_outlook_job")
+    ahead = [
+        series.future_frame(hist, keys, periods, f).where(~F.col("is_history")).select(*keys, F.lit(f).alias("frequency"), "ds")
+        for f in ("W", "ME", "MS")
+    ]
+    dates = ahead[0].unionByName(ahead[1]).unionByName(ahead[2])
+    # A date under two frequencies is forecast once, so both rows agree.
+    models = additive.fit_additive(hist, keys, "linear")
+    fc = additive.forecast(models, dates.select(*keys, "ds").distinct(), keys, ci=ci)
+    values = [F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) for c in ("yhat", "yhat_lower", "yhat_upper")]
+    dates.join(fc.select(*keys, "ds", *values), [*keys, "ds"], "left").select(
+        *keys, "frequency", "ds", "yhat", "yhat_lower", "yhat_upper"
+    ).write.parquet(f"{out}/outlook")
+    return spark.read.parquet(f"{out}/outlook")
+
+
+def additive_forecast_check(spark: SparkSession, data_dir: str, train_frac: float = 0.9) -> DataFrame:
+    """How well the linear forecast of each price series fits its days, and days it has not seen.
+
+    The model is fitted to the first ``train_frac`` of a series' days and predicts all of them. One
+    row per series with the days, mean squared error and R² of either part. R² is null for fewer
+    than two days; all four are null for series with fewer than two days to fit.
+    """
+    keys = prices.KEYS
+    hist, _ = _saved_price_series(spark, data_dir, "additive_forecast_check")
+    split = series.ordered_split(hist, keys, [("train", train_frac)])
+    models = additive.fit_additive(split.where(F.col("part") == "train").drop("part"), keys, "linear")
+    predicted = additive.predict(models, split, keys).select(*keys, "ds", "yhat")
+    rows = split.join(predicted, [*keys, "ds"], "left")
+
+    def scores(part: str) -> list:
+        y = F.when(F.col("part") == part, F.col("y"))
+        mse = F.avg((y - F.col("yhat")) * (y - F.col("yhat")))
+        r2 = F.when(F.min(y) == F.max(y), F.when(mse == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(F.lit(1.0) - mse / F.var_pop(y))
+        n = F.count(y)
+        return [n.alias(f"n_{part}"), mse.alias(f"{part}_mse"), F.when((n >= 2) & mse.isNotNull(), r2).alias(f"{part}_r2")]
+
+    found = rows.groupBy(*keys).agg(*scores("train"), *scores("test"))
+    known = F.col("n_train") >= 2
+    measured = [F.when(known, F.col(c)).alias(c) for c in ("train_mse", "train_r2", "test_mse", "test_r2")]
+    return found.select(*keys, "n_train", "n_test", *measured)
+
+
 def additive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the bars; 12-day linear forecast with in-sample MSE and R²; 5-day logistic forecast.
 
@@ -145,7 +195,10 @@ def report_tables(history: DataFrame, forecast: DataFrame, keys: list[str]) -> d
     histogram of daily returns with the density curve scaled to it; ``box_summary``: box-plot
     numbers of the returns.
     """
-    returns = series.pct_change(history.select(*keys, "ds", "y"), keys)
+    spark = history.sparkSession
+    path = f"{run_dir(spark, 'report_returns')}/returns"
+    series.pct_change(history.select(*keys, "ds", "y"), keys).write.parquet(path)
+    returns = spark.read.parquet(path)  # three tables below read them
     hist = distribution.histogram(returns, keys, "r", 50).select(
         *keys, F.lit("histogram").alias("kind"), F.col("bin").cast("int").alias("index"),
         ((F.col("lo_edge") + F.col("hi_edge")) / 2).alias("x"), F.col("count").cast("double").alias("value"),

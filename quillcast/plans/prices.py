@@ -68,8 +68,10 @@ def normalised_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned daily series with the caller's cap and floor; inverted bounds are reported."""
     cleaned = cleaning.clean_price_series(price_bars(spark, data_dir)).select(*KEYS, "ds", "y")
-    out = bounds.attach_bounds(cleaned, normalised_bounds(spark, data_dir), KEYS)
-    bounds.inverted_bounds(out, KEYS).write.mode("overwrite").parquet(f"{run_dir(spark, 'attach_bounds')}/inverted")
+    folder = run_dir(spark, "attach_bounds")
+    bounds.attach_bounds(cleaned, normalised_bounds(spark, data_dir), KEYS).write.parquet(f"{folder}/bounded")
+    out = spark.read.parquet(f"{folder}/bounded")
+    bounds.inverted_bounds(out, KEYS).write.parquet(f"{folder}/inverted")
     return out.select(*KEYS, "ds", "y", "cap", "floor")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quillcast.models import additive
 from quillcast.models import additive_math as am
 from quillcast.operators import series
-from quillcast.plans import additive_jobs
+from quillcast.plans import additive_jobs, prices
 
 START = dt.datetime(2022, 1, 1)
 
@@ -122,3 +122,38 @@ def test_report_runs_are_published_without_deleting(spark, tmp_path):
     latest = additive_jobs.latest_report(spark, root, "future_only").count()
     assert latest == 2 * 6
     assert spark.read.parquet(first["path"].iloc[0]).count() == first["rows"].iloc[0]
+
+
+def test_forecast_check_scores_both_parts_of_every_series(spark, odd):
+    found = additive_jobs.additive_forecast_check(spark, odd).toPandas()
+    days = prices.clean_price_series(spark, odd).groupBy("venue", "symbol").count().toPandas()
+    assert len(found) == len(days)
+    both = found.merge(days, on=["venue", "symbol"])
+    assert (both.n_train == np.floor(0.9 * both["count"])).all() and (both.n_train + both.n_test == both["count"]).all()
+    assert (found.train_mse.notna() == (found.n_train >= 2)).all() and (found.train_r2.notna() == (found.n_train >= 2)).all()
+    assert (found.test_r2.notna() == ((found.n_train >= 2) & (found.n_test >= 2))).all()
+    assert found.train_r2[found.n_train >= 30].min() > -0.05
+
+
+@pytest.mark.parametrize(
+    ("last", "frequency", "expected"),
+    [
+        ("2025-01-31", "ME", ["2025-02-28", "2025-03-31"]), ("2025-01-30", "ME", ["2025-01-31", "2025-02-28"]),
+        ("2025-01-01", "MS", ["2025-02-01", "2025-03-01"]), ("2025-01-05", "W", ["2025-01-12", "2025-01-19"]),
+        ("2025-01-04", "W", ["2025-01-05", "2025-01-12"]), ("2024-12-31", "D", ["2025-01-01", "2025-01-02"]),
+    ],
+)
+def test_steps_of_each_frequency(spark, last, frequency, expected):
+    history = spark.createDataFrame([("a", dt.datetime.fromisoformat(last))], "k string, ds timestamp_ntz")
+    frame = series.future_frame(history, ["k"], 2, frequency).where("not is_history").orderBy("ds")
+    assert [str(r.ds) for r in frame.collect()] == [f"{d} 00:00:00" for d in expected]
+
+
+def test_outlook_of_stored_series(spark, odd):
+    found = additive_jobs.price_outlook_job(spark, odd).toPandas()
+    n = prices.clean_price_series(spark, odd).select("venue", "symbol").distinct().count()
+    assert len(found) == 36 * n and not found.duplicated(["venue", "symbol", "frequency", "ds"]).any()
+    known = found.dropna()
+    assert (known[["yhat", "yhat_lower", "yhat_upper"]] >= 0).all().all()
+    assert (known.yhat_lower <= known.yhat + 1e-9).all() and (known.yhat <= known.yhat_upper + 1e-9).all()
+    assert (known.groupby(["venue", "symbol", "ds"]).yhat.nunique() == 1).all()
