@@ -33,8 +33,6 @@ from quillcast.session import ship_package
 
 COMPONENTS = ["weekly", "yearly", "daily"]
 EPOCH = dt.datetime(1970, 1, 1)
-# Largest holiday calendar (distinct holiday, offset and day rows) shipped to every fitting task.
-MAX_CALENDAR_ROWS = 200_000
 
 
 def epoch_days(ds: Column) -> Column:
@@ -55,16 +53,12 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
     return spread.select("holiday", F.col("offset").cast("int").alias("offset"), F.date_add("_d", F.col("offset")).alias("day")).distinct()
 
 
-def _collect_calendar(calendar: DataFrame | None) -> dict[tuple[str, int], set]:
-    if calendar is None:
-        return {}
-    n = calendar.count()
-    if n > MAX_CALENDAR_ROWS:
-        raise ValueError(f"holiday calendar has {n} rows; at most {MAX_CALENDAR_ROWS} are shipped to the fitting tasks")
-    out: dict[tuple[str, int], set] = {}
-    for r in calendar.collect():
-        out.setdefault((r["holiday"], int(r["offset"])), set()).add(r["day"])
-    return out
+def _with_events(data: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Adds ``_events`` to each row: the holidays of its day, each with all its days in the calendar."""
+    days = calendar.groupBy("holiday", "offset").agg(F.sort_array(F.collect_set("day")).alias("days"))
+    named = calendar.join(days, ["holiday", "offset"])
+    by_day = named.groupBy("day").agg(F.collect_set(F.struct("holiday", "offset", "days")).alias("_events"))
+    return data.join(by_day, F.col("ds").cast("date") == F.col("day"), "left").drop("day")
 
 
 def model_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
@@ -100,8 +94,9 @@ def fit_additive(
     if growth == "logistic":
         cols += [F.col("cap").cast("double").alias("cap"), F.col("floor").cast("double").alias("floor")]
     data = series.select(*cols)
-    cal = _collect_calendar(calendar)
-    covered_days = {key: np.array(sorted(days), dtype="datetime64[D]") for key, days in cal.items()}
+    with_events = calendar is not None
+    if with_events:
+        data = _with_events(data, calendar)
     schema = model_schema(series, keys)
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -110,16 +105,16 @@ def fit_additive(
         days = _days(pdf["ds"])
         y = pdf["y"].to_numpy(dtype=float)
         valid = np.isfinite(y)
-        names, hx = [], None
-        if cal:
-            day_values = pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]")
-            cols_x = []
-            for key, covered in sorted(cal.items()):
-                col = np.isin(day_values, covered_days[key]).astype(float)
-                if np.any(col[valid] > 0):
-                    names.append(key)
-                    cols_x.append(col)
-            hx = np.column_stack(cols_x) if cols_x else None
+        hx, cal = None, {}
+        columns: dict[tuple[str, int], np.ndarray] = {}
+        for i, events in enumerate(pdf["_events"] if with_events else []):
+            for event in events if events is not None else []:
+                key = (event["holiday"], int(event["offset"]))
+                cal[key] = event["days"]
+                columns.setdefault(key, np.zeros(len(pdf)))[i] = 1.0
+        names = sorted(key for key, col in columns.items() if np.any(col[valid] > 0))
+        if names:
+            hx = np.column_stack([columns[key] for key in names])
         cap = pdf["cap"].to_numpy(dtype=float) if growth == "logistic" else None
         floor = pdf["floor"].to_numpy(dtype=float) if growth == "logistic" else None
         f = am.fit(days, y, growth, cap, floor, hx, names)
