@@ -168,6 +168,41 @@ def balanced_forest(spark: SparkSession, data_dir: str, trees: int = 200, depth:
     return report.where(F.col("class_name") != "weighted avg").select("class_name", "recall", "support")
 
 
+#: Most levels that MLlib lets a tree have.
+DEEPEST = 30
+
+
+def forest_tuning_job(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
+    """Accuracy of forests of depth 5, 20 and without a limit, and the one that does best on unseen rows.
+
+    Complete specimens are split by class into 80% training, 10% development and 10% test rows. The
+    forest with the highest development accuracy is ``chosen``, of equal ones the shallowest, and
+    saved for later predictions. Trees without a limit stop at ``DEEPEST`` levels.
+    """
+    out = run_dir(spark, "forest_tuning_job")
+    df = forest.complete_rows(specimens(spark, data_dir), MEASUREMENTS)
+    n = df.count()
+    n_test, n_rest = n - 9 * n // 10, n - 8 * n // 10
+    split = sampling.stratified_split(df, "label", "specimen_id", seed=seed, test_rows=n_rest)
+    rest = sampling.stratified_split(split.where("part = 'test'").drop("part"), "label", "specimen_id", seed=seed, test_rows=n_test)
+    rest = rest.withColumn("part", F.when(F.col("part") == "train", "dev").otherwise("test"))
+    parts = split.where("part = 'train'").unionByName(rest)
+    forest.assemble(parts, MEASUREMENTS, "label", keep=["specimen_id", "part"]).write.parquet(f"{out}/split")
+    rows = spark.read.parquet(f"{out}/split")
+
+    results, best = [], None
+    for depth, levels in (("5", 5), ("20", 20), ("none", DEEPEST)):
+        model = forest.fit_forest(rows.where("part = 'train'"), trees, levels, seed)
+        scored = forest.predict(model, rows, keep=["part"]).groupBy("part")
+        right = {r["part"]: r["share"] for r in scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("share")).collect()}
+        results.append((depth, n - n_rest, n_rest - n_test, n_test, *map(right.get, ("train", "dev", "test"))))
+        if best is None or (right.get("dev") or 0.0) > best[0]:
+            best = right.get("dev") or 0.0, depth, model
+    forest.save_forest(best[2], f"{out}/forest")
+    columns = "depth string, n_train bigint, n_dev bigint, n_test bigint, train_accuracy double, dev_accuracy double, test_accuracy double"
+    return spark.createDataFrame(results, columns).withColumn("chosen", F.col("depth") == best[1])
+
+
 def glyph_split(spark: SparkSession, data_dir: str, name: str, test_frac: float = 0.2, seed: int = 42,
                 validation_frac: float = 0.1) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     """``(train, validation, test, classes)`` of the flattened 8 x 8 glyphs, written once and read back.

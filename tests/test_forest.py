@@ -60,3 +60,15 @@ def test_balanced_forest_recall(spark, sf01):
     assert rep.loc["macro avg", "recall"] == pytest.approx(rep.loc[["amber", "basalt", "cobalt"], "recall"].mean())
     if rep.loc["macro avg", "support"] >= 200:
         assert rep.loc["macro avg", "recall"] >= 0.6
+
+
+def test_forest_depths_compared_on_unseen_rows(spark, sf01):
+    out = specimens.forest_tuning_job(spark, sf01).toPandas().set_index("depth")
+    n = forest.complete_rows(specimens.specimens(spark, sf01), specimens.MEASUREMENTS).count()
+    assert list(out.index) == ["5", "20", "none"]
+    assert set(out["n_train"]) == {8 * n // 10}
+    assert set(out["n_dev"]) == {9 * n // 10 - 8 * n // 10}
+    assert set(out["n_test"]) == {n - 9 * n // 10}
+    assert out.loc["none", "train_accuracy"] >= 0.9
+    assert out["chosen"].sum() == 1
+    assert out.index[out["chosen"]][0] == out["dev_accuracy"].idxmax()
