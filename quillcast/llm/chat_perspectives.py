@@ -27,12 +27,14 @@ def _body(text: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """One rendering for each conversation, segment and participant.
+    """One rendering for each conversation, segment and participant who speaks in it.
 
     Takes ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``. Returns ``conv_id``,
     ``segment`` (``turn`` divided by ``segment_turns``, so that no rendering grows without bound),
     ``speaker``, ``text`` and ``trained``, the spans (start, end) of the speaker's own words and
-    their end marks, in code points, to which a training loss applies.
+    their end marks, in code points, to which a training loss applies. Whoever says nothing in a
+    segment has no rendering of it, since no part of it could be trained; so the output grows with
+    the turns, not with turns times speakers.
 
     Turns go by number; equal numbers go by speaker and text, and repeated rows stay repeated. A
     null number comes first in segment 0, a null speaker is called ``unknown``, a null text is
@@ -46,8 +48,8 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         F.struct("turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("said"),
     )
     segments = said.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    speakers = turns.select(F.col("conv_id").alias("of"), speaker.alias("speaker")).where(F.col("speaker") != SYSTEM).distinct()
-    views = segments.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
+    speakers = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
+    views = segments.select("*", F.explode(speakers).alias("speaker"))
 
     own = F.col("speaker")
     text = F.array_join(F.transform("said", lambda t: F.concat(_header(t["speaker"], own), _body(t["text"]))), "")

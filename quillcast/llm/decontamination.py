@@ -11,6 +11,7 @@ all shared shingles in it, and a window without any is not similar.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: about one pair in 100,000 of them differs in more than this.
 RADIUS = 23
 BLOCKS, BLOCK_BITS = 8, 8
-#: Rows of an index up to which it is sent to every executor; beyond it is joined by a shuffle.
+#: Rows of a lookup table, of a few numbers each, that are sent to every executor at once.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -80,9 +81,14 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return common / F.greatest(F.size(a) + F.size(b) - common, F.lit(1))
 
 
-def _lookup(table: DataFrame) -> DataFrame:
-    """Marks a table for broadcast if it is small enough; otherwise joins shuffle it."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _in_parts(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """Joins ``rows`` to a lookup table of any size, of which each pass sends out a part of bounded size.
+
+    Rows are never shuffled, so it does not matter how long they are or how often a key occurs.
+    """
+    parts = max(1, -(-table.count() // BROADCAST_ROWS))
+    part = F.pmod(F.xxhash64(*on), F.lit(parts))
+    return reduce(DataFrame.unionByName, [rows.join(F.broadcast(table.where(part == i) if parts > 1 else table), on) for i in range(parts)])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -94,15 +100,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are found only in documents with the same words and no others. Null and empty texts match
     nothing. Other columns are ignored.
     """
-    items = stored(
-        shingled(benchmark, "item_id", "text").where(F.size("hashes") > 0).withColumn("print", simhash(F.col("hashes"))), "benchmark-items"
-    )
+    items = shingled(benchmark, "item_id", "text").where(F.size("hashes") > 0)
+    items = stored(items.select("*", simhash(F.col("hashes")).alias("print"), F.monotonically_increasing_id().alias("item")), "benchmark-items")
     lengths = items.select(F.size("hashes").alias("length"), F.explode("hashes").alias("hash"))
     anchors = stored(lengths.groupBy("hash").agg(F.collect_set("length").alias("lengths")), "benchmark-shingles")
 
     # The outer form keeps the optimizer from hashing every text again to filter out empty arrays.
     placed = shingled(docs, "doc_id", "text").select("doc_id", "hashes", F.posexplode_outer("hashes").alias("place", "hash"))
-    shared = placed.join(_lookup(anchors), "hash").select("doc_id", "hashes", "place", F.explode("lengths").alias("length"))
+    shared = _in_parts(placed, anchors, ["hash"]).select("doc_id", "hashes", "place", F.explode("lengths").alias("length"))
     first = F.greatest(F.least("place", F.size("hashes") - F.col("length")), F.lit(0))
     windows = shared.select("doc_id", "length", first.alias("first_word"), F.slice("hashes", first + 1, F.col("length")).alias("window"))
     windows = stored(windows.withColumn("window_print", simhash(F.col("window"))), "benchmark-windows")
@@ -112,9 +117,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     flips = [sum(1 << b for b in bits) for n in range(near + 1) for bits in combinations(range(BLOCK_BITS), n)]
     block = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")
     value = _shifted(F.col("print"), F.col("block") * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-    index = items.select("item_id", "hashes", "print", F.size("hashes").alias("length"), block)
+    index = items.select("item", "print", F.size("hashes").alias("length"), block)
     index = index.select("*", F.explode(F.array(*map(F.lit, flips))).alias("flip")).select(
-        "item_id", "hashes", "print", "length", "block", value.bitwiseXOR(F.col("flip")).alias("value")
+        "item", "print", "length", "block", value.bitwiseXOR(F.col("flip")).alias("value")
     )
     blocks = windows.withColumnRenamed("window_print", "print").select("*", block).select("*", value.alias("value"))
     differing = F.col("print").bitwiseXOR(F.col("window_print"))
@@ -122,8 +127,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.lit(BLOCKS - 1)),
         lambda b: (b < F.col("block")) & (F.bit_count(_shifted(differing, b * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))) <= near),
     )
-    pairs = blocks.withColumnRenamed("print", "window_print").join(_lookup(index), ["length", "block", "value"])
-    pairs = pairs.where((F.bit_count(differing) <= RADIUS) & ~earlier)
+    pairs = _in_parts(blocks.withColumnRenamed("print", "window_print"), index, ["length", "block", "value"])
+    pairs = pairs.where((F.bit_count(differing) <= RADIUS) & ~earlier).join(items.select("item", "item_id", "hashes"), "item")
     scored = pairs.select("doc_id", "item_id", "first_word", weighted_similarity(F.col("window"), F.col("hashes")).alias("similarity"))
     best = scored.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id")
     return best.agg(F.max("similarity").alias("similarity"), F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 32
 #: Documents, roughly, that are ranked together within a source.
 BUCKET_ROWS = 2_000
+#: Slots in a timetable up to which it is sent to every executor.
+BROADCAST_SLOTS = 1_000_000
 
 
 def fair_slots(parts: Mapping[str | None, int]) -> dict[str | None, list[int]]:
@@ -96,27 +98,27 @@ def interleave_sources(
     if any(p < 1 for p in parts.values()):
         raise ValueError("target weights must be whole numbers of 1 or more")
     rows = schedule(parts, {s: -(-n // block_rows) for s, n in counts.items()})
-    fields = "_source string, _first long, _end long, _start long, _period long, _slots array<long>"
-    timetable = docs.sparkSession.createDataFrame(rows, fields)
+    # Join keys without nulls, so that Spark matches them by plain equality and keeps the partitioning.
+    fields = "_name string, _none boolean, _first long, _end long, _start long, _period long, _slots array<long>"
+    timetable = docs.sparkSession.createDataFrame([(s or "", s is None, *rest) for s, *rest in rows], fields)
+    if sum(len(slots) for *_, slots in rows) <= BROADCAST_SLOTS:
+        timetable = F.broadcast(timetable)
 
     # A source of any size is ranked in buckets by a hash, each after the rows of those before it.
     buckets = -(-sum(counts.values()) // BUCKET_ROWS) or 1
-    keys = docs.select("source", F.xxhash64("doc_id").alias("_hash")).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
-    ahead = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = keys.groupBy("source", "_bucket").agg(F.count("*").alias("_n"))
-    offsets = offsets.select(
-        F.col("source").alias("_source"), F.col("_bucket").alias("_of"), F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead")
-    )
     kept = [c for c in docs.columns if c != "position"]
-    hashed = docs.select(*kept, F.xxhash64("doc_id").alias("_hash")).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
-    within = Window.partitionBy("source", "_bucket").orderBy("_hash", "doc_id")
-    ranked = hashed.withColumn("_rank", F.row_number().over(within) - 1)
-    ranked = ranked.join(offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_of"))).drop("_source")
+    hashed = docs.select(
+        *kept, F.coalesce("source", F.lit("")).alias("_name"), F.col("source").isNull().alias("_none"), F.xxhash64("doc_id").alias("_hash")
+    ).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    ahead = Window.partitionBy("_name", "_none").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hashed.groupBy("_name", "_none", "_bucket").agg(F.count("*").alias("_n"))
+    offsets = offsets.select("_name", "_none", "_bucket", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
+    # Whole rows are shuffled once, for the ranking; both joins leave them where they are.
+    within = Window.partitionBy("_name", "_none", "_bucket").orderBy("_hash", "doc_id")
+    ranked = hashed.withColumn("_rank", F.row_number().over(within) - 1).join(offsets, ["_name", "_none", "_bucket"])
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_ahead"))
     block = F.floor(F.col("_rank") / block_rows)
-    timed = ranked.join(
-        timetable, F.col("source").eqNullSafe(F.col("_source")) & (block >= F.col("_first")) & (block < F.col("_end"))
-    )
+    timed = ranked.join(timetable, ["_name", "_none"]).where((block >= F.col("_first")) & (block < F.col("_end")))
     nth = block - F.col("_first")
     share = F.size("_slots")
     slot = F.col("_start") + F.floor(nth / share) * F.col("_period") + F.get("_slots", nth % share)

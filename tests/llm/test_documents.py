@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+from quillcast.llm import decontamination
 from quillcast.llm.components import connected_components
 from quillcast.llm.decontamination import find_leaks
 from quillcast.llm.simhash_dedup import fingerprint, fingerprint_links, near_duplicates, one_of_each_group
@@ -92,7 +93,9 @@ def _plain_leaks(docs: dict, items: dict) -> set:
     return out
 
 
-def test_leaks_match_a_comparison_of_all_windows(spark):
+@pytest.mark.parametrize("broadcast_rows", [decontamination.BROADCAST_ROWS, 700])
+def test_leaks_match_a_comparison_of_all_windows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     items = {i: _prose(100 + i, n) for i, n in enumerate([12, 25, 40, 40, 60])}
     items[5] = ["again"] * 30  # one shingle, many times
     items[6] = ["short", "item"]
