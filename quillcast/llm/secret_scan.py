@@ -2,7 +2,7 @@
 
 A byte-pair vocabulary learnt from ordinary text spends few tokens on words and many on random
 characters. A long string with few characters a token is therefore a likely key, unless its form
-shows that it is a digest or a name.
+shows that it is a digest. Words joined to a key, as in a path, are told apart from it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from quillcast.session import ship_package
 FORMS, RANDOM = ("assign", "access", "hex"), "random"
 #: Characters a token below which a string counts as random.
 MAX_CHARS_PER_TOKEN = 2.0
+#: Characters that a random string has at least.
+MIN_RANDOM_CHARS = 20
 
 _ASSIGNED_NAMES = ("passw", "secret", "token", "api")
 _ASSIGN = re.compile(
@@ -31,11 +33,11 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARS},}}")
+#: What separators leave of a long string; a key in base 64 may end in padding.
+_PIECE = re.compile(r"([A-Za-z0-9]++)={0,2}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
-_UUID = re.compile(r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}")
-#: Words of three letters or more, with up to four digits after each, joined or run together.
-_NAME = re.compile(r"(?:[-+/_=]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{3,}+)[0-9]{0,4}+)++[-+/_=]*+")
+_UUID = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}(?![A-Za-z0-9])")
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,6 +50,34 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def _random_strings(text: str, covered: Covered, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int]]:
+    """Spans of long strings that compress badly, outside of ``covered``.
+
+    Keys may hold the same separators that join words, so neighbouring pieces count together until
+    one that compresses well, a digest or a covered one ends them. Words around a key cannot hide it.
+    A separator next to a key is reported with it, since it may be its first or last character.
+    """
+    found = []
+    for run in _LONG.finditer(text):
+        known = Covered([("uuid", *m.span()) for m in _UUID.finditer(text, *run.span())])
+        start = end = None
+        excess = 0.0  # tokens above those that ordinary text of this length takes, in characters
+        for m in _PIECE.finditer(text, *run.span()):
+            gain = max_chars_per_token * len(encoding.encode_ordinary(m[1])) - len(m[1])
+            if gain < 0 or covered(*m.span()) or known(*m.span()) or _DIGEST.fullmatch(m[1]):
+                found.append((start, end, excess))
+                start, excess = None, 0.0
+                continue
+            if start is None:
+                start = m.start() - (m.start() > run.start() and text[m.start() - 1] != "=")
+            end, excess = min(run.end(), m.end() + 1), excess + gain
+            if m.end() > m.end(1):  # an equals sign ends a key or comes before one
+                found.append((start, m.end(), excess))
+                start, excess = None, 0.0
+        found.append((start, end, excess))
+    return [(s, e) for s, e, excess in found if excess > 0 and e - s >= MIN_RANDOM_CHARS]
+
+
 def secrets_in(text: str | None, ranks: bytes, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of one text, by start. ``ranks`` is a tiktoken vocabulary file's content."""
     if not text:
@@ -58,13 +88,7 @@ def secrets_in(text: str | None, ranks: bytes, max_chars_per_token: float = MAX_
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    covered = Covered(found)
-    for m in _LONG.finditer(text):
-        value = m[0]
-        if covered(*m.span()) or _DIGEST.fullmatch(value) or _UUID.fullmatch(value) or _NAME.fullmatch(value):
-            continue
-        if len(value) < max_chars_per_token * len(_encoding(ranks).encode_ordinary(value)):
-            found.append((RANDOM, *m.span()))
+    found += [(RANDOM, *span) for span in _random_strings(text, Covered(found), _encoding(ranks), max_chars_per_token)]
     return in_text_order(found, (*FORMS, RANDOM))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -62,10 +63,32 @@ def test_random_strings_are_found_by_their_tokens(ranks):
     key = "xK9vQ2mZr7LpWc4TnB8sYd3F"
     found = secrets_in(f"use {key} for it", ranks)
     assert found == [("random", 4, 4 + len(key))]
+    assert secrets_in(f"see?id={key}&x", ranks) == [("random", 7, 7 + len(key))]
     for harmless in ("internationalization", "readTheWholeConfigurationFile", "5D41402ABC4B2A76B9719D911017C592", "123E4567-E89B-12D3-A456-426614174000", "path/to/some/long/module_name2"):
         assert secrets_in(harmless, ranks) == []
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters + string.digits + "+/"])
+@pytest.mark.parametrize("before, after", [("", ""), ("com/services/deployments/production/", ""), ("backup-of-", "_configuration/settings")])
+def test_random_strings_are_found_in_one_case_and_among_words(ranks, letters, before, after):
+    # Invented keys.
+    draw = random.Random(7)
+    keys = ["".join(draw.choices(letters, k=32)) for _ in range(200)]
+    hits = 0
+    for key in keys:
+        spans = secrets_in(f"see {before}{key}{after} there", ranks)
+        hits += any(min(end, 4 + len(before + key)) - max(start, 4 + len(before)) >= 20 for _, start, end in spans)
+    assert hits >= 180
+
+
+def test_identifiers_among_words_are_no_secrets(ranks):
+    for harmless in (
+        "objects/123E4567-E89B-12D3-A456-426614174000/configuration", "blobs/5D41402ABC4B2A76B9719D911017C592/readme",
+        "to-be-or-in-it-is-to-be-or-in-it", "INTERNATIONALIZATION", "Rechtsschutzversicherungsgesellschaften", "2024-01-02/reports/summary_of_the_year",
+    ):
+        assert secrets_in(harmless, ranks) == []
+
+
 def test_odd_rows_of_secrets(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(1, None, "x"), (2, "", "x"), (3, "ä token=abcdef", "x"), (3, "ä token=abcdef", "x"), (4, "word " * 50_000 + "token=abcdef", "x")]
