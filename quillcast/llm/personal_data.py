@@ -9,6 +9,8 @@ classifier learns from the resulting labels which candidates to report.
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,17 +31,36 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![\w+.,$#/-])\(?[0-9]{2,4}\)?(?:[\x20.-]{1,2}[0-9]{2,5}){1,4}(?![\w%/-])|(?<![\w+.,$#/-])[0-9]{7,12}(?![\w%/-])")
 
-#: Frequent given names, and titles that come before names.
+#: Frequent given names, without accents.
 GIVEN_NAMES = frozenset(
-    "Anna Carlos Carmen Charles Christine Daniel David Elizabeth Emma Hans Heike James Javier Jean Jennifer John Jose Juan Karl Klaus Laura "
-    "Linda Lucia Maria Marie Mary Michael Monika Nathalie Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Susan Thomas "
-    "Ursula William Wolfgang".split()
+    "Alejandro Alexander Alice Amanda Amelie Ana Andrea Andreas Andrew Angela Anja Anna Anne Anthony Antoine Antonio Barbara Beatriz Bernard "
+    "Bernd Birgit Brian Camille Carlos Carmen Carol Caroline Catherine Charles Christian Christina Christine Christoph Christopher Claire "
+    "Claudia Cristina Daniel David Deborah Diego Dieter Donald Dorothy Eduardo Edward Elena Elizabeth Emily Emma Enrique Eric Eva Felix "
+    "Fernando Francisco Francois Frank Franz Gabriel George Gerard Giovanni Giulia Guillaume Hannah Hans Heike Heinz Helen Helga Henri "
+    "Isabel Isabelle Jacques James Jan Jason Javier Jean Jeffrey Jennifer Jessica Joachim Joan Johannes John Jonathan Jorge Jose Josef "
+    "Joseph Juan Juergen Julia Julien Jurgen Karen Karin Karl Katharina Kenneth Kevin Klaus Lars Laura Laurent Linda Lisa Lucia Luis Lukas "
+    "Manuel Manuela Marco Margaret Maria Marie Martin Martina Mary Matthew Matthias Melissa Michael Michel Michelle Miguel Monika Monique "
+    "Nancy Nathalie Nicolas Nicole Olivier Pablo Pamela Pascal Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rafael Ralf Raquel "
+    "Rebecca Renate Richard Robert Robin Ronald Rosa Ruth Sabine Sandra Sarah Scott Sebastian Sergio Sharon Simon Sofia Sophie Stefan "
+    "Stefanie Stephanie Stephen Steven Susan Susanne Sylvie Teresa Thomas Timothy Ursula Ute Uwe Valerie Veronique Werner William Wolfgang".split()
 )
-_NAME = re.compile(r"(?<!\w)([A-Z][a-z]+)\x20([A-Z][a-z]+)(?!\w)")
 _CONTACT = re.compile(r"(?i)(?<!\w)(phone|tel|telefon|call|mobile|cell|fax|contact|ssn|social security|passport|patient|mr|mrs|ms|dr|name|born)(?!\w)")
 _THING = re.compile(r"(?i)(?<!\w)(order|invoice|version|isbn|item|page|part|serial|total|price|row|chapter|figure)(?!\w)")
+_TITLE = re.compile(r"(?i)(?<!\w)(herr|herrn|frau|monsieur|madame|mme|señor|señora|sr|sra|prof|dear|liebe|lieber|cher|chère|querido|querida)(?!\w)")
 _NATIONAL_FORM = re.compile(r"\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
 
+_LETTERS = [chr(c) for c in range(0x2000) if chr(c).isalpha()]
+_UPPER = "[" + "".join(c for c in _LETTERS if c.isupper()) + "]"
+_LOWER = "[" + "".join(c for c in _LETTERS if c.islower()) + "\u0300-\u036f]"  # with combining accents
+_PART = rf"(?:{_UPPER}['’])?(?:{_UPPER}{_LOWER}++)++"
+_WORD = rf"{_PART}(?:-{_PART})*+"
+_INITIALS = rf"(?:{_UPPER}\.[\x20-]?)*{_UPPER}\."
+_PARTICLE = r"(?:von|vom|van|zu|zum|zur|der|den|de|del|della|des|di|da|do|dos|du|la|las|le|los|ten|ter|af|al|el|bin|ibn|y|e)\x20|d['’]"
+#: A given name or initials, further ones, particles and a family name.
+_NAME = re.compile(
+    rf"(?<![\w'’-])(?:{_WORD}|{_INITIALS})(?:\x20(?:{_INITIALS}|(?:{'|'.join(sorted(GIVEN_NAMES))})(?!\w)))*\x20(?:{_PARTICLE}){{0,3}}{_WORD}(?!\w)"
+)
+
 #: Labelers by their place in a vote; each says 1 (personal), 0 (nothing) or 2 (not personal).
 LABELERS = ("form", "word list", "context")
 #: Features of the final classifier by bit.
@@ -82,27 +103,46 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _is_listed(name: str) -> bool:
+    """Whether a name starts with a frequent given name, with or without its accents."""
+    first = re.split(r"[\x20-]", name, maxsplit=1)[0]
+    return "".join(c for c in unicodedata.normalize("NFD", first) if not unicodedata.combining(c)) in GIVEN_NAMES
+
+
+def _names(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of capitalised words that have the form of a name, whoever's it is."""
+    at = 0
+    while m := _NAME.search(text, at):
+        first, space, _ = m[0].partition(" ")
+        second = m.start() + len(first) + len(space)
+        # The first word may only open the sentence or address whoever is named after it.
+        opens = any(p.fullmatch(first) for p in (_CONTACT, _THING, _TITLE)) or (not _is_listed(first) and _is_listed(text[second : m.end()]))
+        if opens and (later := _NAME.match(text, second)):
+            m = later
+        elif opens and not _is_listed(text[second : m.end()]):
+            at = second
+            continue
+        yield m.span()
+        at = m.end()
+
+
 def candidates(text: str | None) -> list[tuple[str, int, int, int, int]]:
     """All spans of a text with the labelers' votes (two bits each) and the classifier's features."""
     if not text:
         return []
     fixed = fixed_forms(text)
     spans, covered = list(fixed), Covered(fixed)
-    for kind, pattern in (("number", _NUMBER), ("name", _NAME)):
-        for m in pattern.finditer(text):
-            if kind == "name" and m[1] not in GIVEN_NAMES and not _CONTACT.search(text, max(0, m.start() - 8), m.start()):
-                continue
-            if kind == "number" and len(_digits(m[0])) < 7:
-                continue
-            if not covered(*m.span()):
-                spans.append((kind, *m.span()))
+    spans += [("number", *m.span()) for m in _NUMBER.finditer(text) if len(_digits(m[0])) >= 7 and not covered(*m.span())]
+    spans += [("name", *span) for span in _names(text) if not covered(*span)]
     out = []
     for kind, start, end in spans:
         value = text[start:end]
-        contact = bool(_CONTACT.search(text, max(0, start - 24), start))
+        listed = kind == "name" and _is_listed(value)
+        # Of words that are no known name, only those right after a title or the like are taken to be in its context.
+        near = max(0, start - (8 if kind == "name" and not listed else 24))
+        contact = bool(_CONTACT.search(text, near, start)) or (kind == "name" and bool(_TITLE.search(text, near, start)))
         thing = bool(_THING.search(text, max(0, start - 24), start))
         national = bool(_NATIONAL_FORM.fullmatch(value))
-        listed = kind == "name" and value.split(" ")[0] in GIVEN_NAMES
         separated = not value.isalnum()
         form = 1 if kind in FORMS or national else 2 if kind == "number" and not separated else 0
         words = 1 if listed else 2 if kind == "name" else 0
@@ -165,7 +205,13 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         counts = patterns["count"].to_numpy(dtype=float)
         votes = patterns["votes"].to_numpy()[:, None] >> np.arange(0, 2 * len(LABELERS), 2) & 3
         features = patterns["features"].to_numpy()[:, None] >> np.arange(len(FEATURES)) & 1
-        weights = fit_classifier(features, estimate_labels(votes, counts), counts)
+        # Capitalised words that no labeler takes for a name outnumber all else; rates fitted to them would say nothing of names.
+        judged = (features[:, 0] == 0) | (votes == 1).any(axis=1)
+        truth = np.zeros(len(patterns))
+        truth[judged] = estimate_labels(votes[judged], counts[judged])
+        # Together they weigh no more in the classifier than all others do.
+        weight = np.where(judged, counts, counts * min(1, counts[judged].sum() / max(1, counts[~judged].sum())))
+        weights = fit_classifier(features, truth, weight)
         likely = weights[0] + features @ weights[1:] >= np.log(threshold / (1 - threshold))
         accepted = sorted({int(f) for f in patterns["features"][likely]})
     reported = F.filter("found", lambda c: c["kind"].isin(*FORMS) | c["features"].isin(accepted))

@@ -108,6 +108,26 @@ def test_labelers_are_weighed_by_how_they_agree():
     assert (guess == truth).mean() > 0.85
 
 
+NAMES = ["Hans Müller", "José García", "Carmen Núñez", "Karl von Stein", "Jean-Pierre Lefèvre", "John F. Kessler", "Anna Maria de la Cruz", "Giulia Rossi", "Łukasz Żak", "J. R. O'Hara"]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_names_of_many_forms_are_candidates(name):
+    for before, after in (("", ""), ("gestern kam ", " an"), ("Contact ", ", please"), ("Herr ", " Tel. 5"), ("x\n", "\n")):
+        text = before + name + after
+        assert [text[s:e] for kind, s, e, *_ in candidates(text) if kind == "name"] == [name]
+
+
+def test_names_are_told_from_other_capitalised_words(spark):
+    things = ["Die Regierung Baden liest Alte Zeitung", "Released under the Apache License", "Und Und Und Und", "Der Wald Weg ist lang"]
+    texts = [f"{things[i % 4]} {i}" for i in range(400)] + [f"we met {n} there" for n in NAMES[:7]] * 5 + [f"please contact {n} there" for n in NAMES] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.personal] for r in find_personal_data(docs).collect()}
+    assert [found[i] for i in range(400)] == [[]] * 400
+    assert [found[i] for i in range(400, 435)] == [[n] for n in NAMES[:7]] * 5
+    assert [found[i] for i in range(435, 465)] == [[n] for n in NAMES] * 3
+
+
 def test_learned_personal_data_and_odd_rows(spark):
     people = [f"Please call Maria Keller at (286) 555-{1000 + i} today. Mail m{i}@mail.example" for i in range(40)]
     things = [f"See order {1234567 + i} and page 3" for i in range(40)]
