@@ -6,10 +6,12 @@ users with their names. Everything runs as built-in SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns, by their numbers, that go into one rendering; longer dialogues give several.
+from quillcast.llm.storage import stored
+
+#: Turns that go into one rendering; longer dialogues give several.
 SEGMENT_TURNS = 64
 #: The speaker that sets the scene: it is nobody's point of view and never trained on.
 SYSTEM = "system"
@@ -26,27 +28,42 @@ def _body(text: Column) -> Column:
     return F.concat(F.replace(text, F.lit("<|im_"), F.lit("< |im_")), F.lit("<|im_end|>\n"))
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Adds ``n``, a turn's place in its conversation from 0, however long the conversation is.
+
+    Turns are ranked within blocks of the whole order; only counts by block and conversation are added up.
+    """
+    order = ["conv_id", "turn", "speaker", "text", "_row"]  # the last parts even equal turns
+    ranged = turns.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order)
+    # Join keys without nulls, so that Spark matches them by plain equality.
+    keys = [F.spark_partition_id().alias("_block"), F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("_conv"), F.col("conv_id").isNull().alias("_none")]
+    blocks = stored(ranged.select("*", *keys), "dialogue-blocks")
+    ahead = Window.partitionBy("_conv", "_none").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = blocks.groupBy("_conv", "_none", "_block").agg(F.count("*").alias("_n"))
+    counts = counts.select("_conv", "_none", "_block", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
+    within = Window.partitionBy("_conv", "_none", "_block").orderBy(*order[1:])
+    ranked = blocks.withColumn("_rank", F.row_number().over(within) - 1).join(counts, ["_conv", "_none", "_block"])
+    return ranked.select("conv_id", "turn", "speaker", "text", (F.col("_ahead") + F.col("_rank")).alias("n"))
+
+
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """One rendering for each conversation, segment and participant who speaks in it.
 
     Takes ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``. Returns ``conv_id``,
-    ``segment`` (``turn`` divided by ``segment_turns``, so that no rendering grows without bound),
+    ``segment`` (a turn's place divided by ``segment_turns``, so that no rendering grows without bound),
     ``speaker``, ``text`` and ``trained``, the spans (start, end) of the speaker's own words and
     their end marks, in code points, to which a training loss applies. Whoever says nothing in a
     segment has no rendering of it, since no part of it could be trained; so the output grows with
     the turns, not with turns times speakers.
 
     Turns go by number; equal numbers go by speaker and text, and repeated rows stay repeated. A
-    null number comes first in segment 0, a null speaker is called ``unknown``, a null text is
+    null number comes first, a null speaker is called ``unknown``, a null text is
     empty, and null conversation ids form one conversation. A conversation in which only the system
     speaks has no rendering. Other columns are ignored.
     """
     speaker = F.coalesce(F.col("role"), F.lit("unknown"))
-    said = turns.select(
-        "conv_id",
-        F.floor(F.coalesce(F.col("turn"), F.lit(0)) / segment_turns).alias("segment"),
-        F.struct("turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("said"),
-    )
+    numbered = _numbered(turns.select("conv_id", "turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text")))
+    said = numbered.select("conv_id", F.floor(F.col("n") / segment_turns).alias("segment"), F.struct("n", "speaker", "text").alias("said"))
     segments = said.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("said")).alias("said"))
     speakers = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
     views = segments.select("*", F.explode(speakers).alias("speaker"))

@@ -95,7 +95,7 @@ def test_urls(spark):
 def test_every_speaker_gets_its_own_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bo b", "Hello"), (1, 3, "ann", None), (1, 70, "cy", "Late"), (2, None, None, "?"), (None, 1, "ann", "lost"), (3, 0, "system", "alone")]
-    views = {(r.conv_id, r.segment, r.speaker): r for r in rotate_perspectives(spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, said string")).collect()}
+    views = {(r.conv_id, r.segment, r.speaker): r for r in rotate_perspectives(spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, said string"), 4).collect()}
     assert set(views) == {(1, 0, "ann"), (1, 0, "bo b"), (1, 1, "cy"), (2, 0, "unknown"), (None, 0, "ann")}
     ann = views[1, 0, "ann"]
     assert ann.text == (
@@ -107,6 +107,17 @@ def test_every_speaker_gets_its_own_view(spark):
     assert [late.text[s.start : s.end] for s in late.trained] == ["Late<|im_end|>\n"]
 
 
+def test_segments_are_bounded_where_turn_numbers_repeat(spark):
+    # Invented chat turns, most of them equal and without a number.
+    rows = [(None, None, "ann", "again")] * 900 + [(None, 5, "ann", f"{i:03}") for i in range(100)] + [(1, 0, "ann", "x")]
+    views = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 64).where("conv_id is null")
+    found = views.orderBy("segment").collect()
+    assert [r.segment for r in found] == list(range(16))
+    said = [[r.text[s.start : s.end].removesuffix("<|im_end|>\n") for s in r.trained] for r in found]
+    assert max(map(len, said)) == 64
+    assert sum(said, []) == ["again"] * 900 + [f"{i:03}" for i in range(100)]
+
+
 def _best(vectors: dict, query: int, nearest: int) -> list[int]:
     ranked = sorted((-float(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query)
     return [i for _, i in ranked[:nearest]]
