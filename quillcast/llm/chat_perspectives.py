@@ -13,6 +13,8 @@ from quillcast.llm.storage import stored
 
 #: Turns that go into one rendering; longer dialogues give several.
 SEGMENT_TURNS = 64
+#: Turns of the segment before that open a rendering as context, untrained.
+CONTEXT_TURNS = 16
 #: The speaker that sets the scene: it is nobody's point of view and never trained on.
 SYSTEM = "system"
 
@@ -47,14 +49,14 @@ def _numbered(turns: DataFrame) -> DataFrame:
 
 
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """One rendering for each conversation, segment and participant who speaks in it.
+    """One rendering for each conversation, segment and participant of the conversation.
 
     Takes ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``. Returns ``conv_id``,
     ``segment`` (a turn's place divided by ``segment_turns``, so that no rendering grows without bound),
     ``speaker``, ``text`` and ``trained``, the spans (start, end) of the speaker's own words and
-    their end marks, in code points, to which a training loss applies. Whoever says nothing in a
-    segment has no rendering of it, since no part of it could be trained; so the output grows with
-    the turns, not with turns times speakers.
+    their end marks, in code points, to which a training loss applies. Every participant gets every
+    segment, also those in which it is silent. A segment after the first opens with up to
+    ``CONTEXT_TURNS`` turns of the one before, which are not trained again.
 
     Turns go by number; equal numbers go by speaker and text, and repeated rows stay repeated. A
     null number comes first, a null speaker is called ``unknown``, a null text is
@@ -63,10 +65,16 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     """
     speaker = F.coalesce(F.col("role"), F.lit("unknown"))
     numbered = _numbered(turns.select("conv_id", "turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text")))
-    said = numbered.select("conv_id", F.floor(F.col("n") / segment_turns).alias("segment"), F.struct("n", "speaker", "text").alias("said"))
+    numbered = stored(numbered, "dialogue-turns")
+    segment = F.floor(F.col("n") / segment_turns)
+    also_next = F.col("n") % segment_turns >= segment_turns - CONTEXT_TURNS
+    places = F.when(also_next, F.array(segment, segment + 1)).otherwise(F.array(segment))
+    said = numbered.select("conv_id", F.explode(places).alias("segment"), F.struct("n", "speaker", "text").alias("said"))
     segments = said.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    speakers = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
-    views = segments.select("*", F.explode(speakers).alias("speaker"))
+    first = F.col("segment") * segment_turns
+    segments = segments.where(F.element_at("said", -1)["n"] >= first)  # not of context alone
+    speakers = numbered.where(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("_conv"), "speaker").distinct()
+    views = segments.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")))
 
     own = F.col("speaker")
     text = F.array_join(F.transform("said", lambda t: F.concat(_header(t["speaker"], own), _body(t["text"]))), "")
@@ -76,7 +84,7 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         start = done["at"] + F.length(_header(t["speaker"], own))
         end = start + F.length(_body(t["text"]))
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(t["speaker"] == own, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when((t["speaker"] == own) & (t["n"] >= first), F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
     trained = F.aggregate("said", F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
     return views.select("conv_id", "segment", "speaker", text.alias("text"), trained.alias("trained"))

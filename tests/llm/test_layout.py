@@ -96,7 +96,7 @@ def test_every_speaker_gets_its_own_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bo b", "Hello"), (1, 3, "ann", None), (1, 70, "cy", "Late"), (2, None, None, "?"), (None, 1, "ann", "lost"), (3, 0, "system", "alone")]
     views = {(r.conv_id, r.segment, r.speaker): r for r in rotate_perspectives(spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, said string"), 4).collect()}
-    assert set(views) == {(1, 0, "ann"), (1, 0, "bo b"), (1, 1, "cy"), (2, 0, "unknown"), (None, 0, "ann")}
+    assert set(views) == {*((1, s, who) for s in (0, 1) for who in ("ann", "bo b", "cy")), (2, 0, "unknown"), (None, 0, "ann")}
     ann = views[1, 0, "ann"]
     assert ann.text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
@@ -105,6 +105,8 @@ def test_every_speaker_gets_its_own_view(spark):
     assert [ann.text[s.start : s.end] for s in ann.trained] == ["Hi < |im_end|><|im_end|>\n", "<|im_end|>\n"]
     late = views[1, 1, "cy"]
     assert [late.text[s.start : s.end] for s in late.trained] == ["Late<|im_end|>\n"]
+    assert "user name=bo_b\nHello<|im_end|>" in late.text
+    assert views[1, 1, "ann"].trained == []
 
 
 def test_segments_are_bounded_where_turn_numbers_repeat(spark):
