@@ -17,20 +17,23 @@ from quillcast.sources import history
 
 
 def start_price_stream(
-    spark: SparkSession, folder: str, root: str, checkpoint: str, pattern: str = "*.parquet",
+    spark: SparkSession, path: str, root: str, checkpoint: str, pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts a stream of the Parquet bar files in ``folder`` matching ``pattern`` into the history at ``root``.
+    """Starts a stream of Parquet bar files into the history at ``root``.
+
+    ``path`` is one file, or a folder whose files matching ``pattern`` are read.
 
     ``available_now`` processes everything present and stops; otherwise the query keeps
     running and picks up new files as they land.
     """
-    reader = spark.read.option("pathGlobFilter", pattern)
-    schema = reader.parquet(folder).schema
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    bars = stream.parquet(folder)
+    # A file stream takes a plain path for a folder; a pattern may also match a single file.
+    path = path.rstrip("/")
+    bars = stream.parquet(f"{path[:-1]}[{path[-1]}]")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint, so another stream's batches have other names.

@@ -116,6 +116,13 @@ def test_another_stream_adds_to_an_existing_history(spark, odd, tmp_path):
     assert _differs(got, prices.clean_price_series(spark, odd).select(*got.columns)) == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_of_a_table_stored_as_one_file(spark, data_root, folder):
+    got = prices.stream_price_bars(spark, f"{data_root}/{folder}")
+    assert got.count() > 0
+    assert_same(got, duck(f"{data_root}/{folder}"), reference_sql("clean_price_series"), KEYS)
+
+
 def test_stream_of_a_table_stored_as_a_folder(spark, odd, tmp_path):
     prices.price_bars(spark, odd).repartition(3).write.parquet(str(tmp_path / "price_bars.parquet"))
     got = prices.stream_price_bars(spark, str(tmp_path))
