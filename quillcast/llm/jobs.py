@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from quillcast.llm import personal_data, secret_scan
 from quillcast.llm.byte_shards import contiguous_shards, ordered_blocks, with_slots
 from quillcast.llm.chat_perspectives import rotate_perspectives
 from quillcast.llm.decontamination import find_leaks
+from quillcast.llm.divergence import source_divergence
 from quillcast.llm.personal_data import find_personal_data
 from quillcast.llm.secret_scan import find_secrets
+from quillcast.llm.setsketch_dedup import group_by_shingles
 from quillcast.llm.simhash_dedup import near_duplicates
 from quillcast.llm.source_mixing import interleave_sources
 from quillcast.llm.spans import of_kinds, span_text
@@ -31,6 +34,11 @@ TOXIC_SCORE = 0.7
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL for what a job returns, over views named like the tables."""
+    return resources.files("quillcast.llm").joinpath("sql", f"{name}.sql").read_text()
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, as hexadecimal digits, and its group of near duplicates."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
@@ -125,3 +133,13 @@ def render_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items and how similar they are."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts with nearly the same word shingles, and whether it stays."""
+    return group_by_shingles(read_table(spark, data_dir, "documents"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
