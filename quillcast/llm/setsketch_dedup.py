@@ -35,6 +35,8 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65_535
 DEVIATIONS = 5
 #: Documents, and shingles in all, of one block of a group; two blocks are compared at once.
 BLOCK_ROWS, BLOCK_SHINGLES = 2_048, 2_000_000
+#: Number of short hashes of texts, which are sent to all tasks.
+SHORT_HASHES = 1 << 22
 
 _LINKS = "a binary, b binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, bits without a pattern
@@ -186,8 +188,9 @@ def _common(sets: list[np.ndarray], own: np.ndarray, met: np.ndarray) -> np.ndar
     order = np.argsort(shingle, kind="stable")
     row, shingle = row[order], shingle[order]
     common = np.zeros((len(own), len(met)), np.float32)  # whole numbers, exact up to 16 million
-    step = max(1, 8_000_000 // len(sets))
-    for start in range(0, int((holders > 1).sum()), step):
+    total = int((holders > 1).sum())
+    step = max(1, min(total, 8_000_000 // len(sets)))
+    for start in range(0, total, step):
         at, to = np.searchsorted(shingle, [start, start + step])
         holds = np.zeros((len(sets), step), np.float32)
         holds[row[at:to], shingle[at:to] - start] = 1
@@ -251,6 +254,9 @@ def _confirmed(docs: DataFrame, sets: DataFrame, likely: DataFrame, width: int,
     cells = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
     # One text for each set: that of the row with the smallest id. Ids may be null, so the text's hash counts too.
     wanted = rows.select("set", "group", "size", "n", F.col("id").alias("doc"), F.col("key").alias("hash"))
+    # Most texts have no likely partner. Short hashes, of which there are only so many, keep them out of the join.
+    short = F.pmod("key", F.lit(SHORT_HASHES)).alias("short")
+    docs = docs.withColumn("short", short).join(F.broadcast(rows.select(short).distinct()), "short", "left_semi")
     found = docs.join(wanted, F.col("id").eqNullSafe(F.col("doc")) & (F.col("key") == F.col("hash")))
     found = found.select("set", "group", "size", "n", "text").mapInArrow(
         lambda batches: _with_shingles(batches, width), "set binary, group long, size long, n long, shingles binary"
