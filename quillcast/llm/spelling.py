@@ -22,11 +22,11 @@ from quillcast.llm.storage import stored
 from quillcast.session import ship_package
 
 #: Distinct words that a task counts before it hands them on; about 100 bytes each.
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 500_000
 #: Words of one group of halves that a task searches for; larger groups are searched by several tasks.
 GROUP_WORDS = 200_000
 #: Words of a length that are searched together, and queries that go through a list at once.
-CELL_WORDS, QUERIES = 50_000, 10_000
+CELL_WORDS, QUERIES = 50_000, 4_000
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 
@@ -45,10 +45,11 @@ def _counted(batches: Iterator[pa.RecordBatch], min_length: int, limit: int) ->
         held.clear()
 
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            held.update(words_of(text))
-            if len(held) >= limit:
-                yield from hand_on()
+        for start in range(0, len(batch), 500):  # few texts at a time are Python objects
+            for text in batch.column("text").slice(start, 500).to_pylist():
+                held.update(words_of(text))
+                if len(held) >= limit:
+                    yield from hand_on()
     yield from hand_on()
 
 
