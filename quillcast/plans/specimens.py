@@ -207,25 +207,28 @@ def glyph_split(spark: SparkSession, data_dir: str, name: str, test_frac: float
                 validation_frac: float = 0.1) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     """``(train, validation, test, classes)`` of the flattened 8 x 8 glyphs, written once and read back.
 
+    ``label`` is a class' place among the distinct labels in order, from 0; those are written alongside.
     Test rows are a class-stratified ``test_frac`` share; validation rows are the last
     ``validation_frac`` of the remaining rows by ``glyph_id``.
     """
     out = run_dir(spark, name)
     kept, rejected = flattened_glyphs(glyphs(spark, data_dir))
     rejected.write.parquet(f"{out}/rejected")
+    labels = sorted(r["label"] for r in kept.select("label").distinct().collect())  # one for each output of the network
+    spark.createDataFrame(list(enumerate(labels)), "class int, label int").write.parquet(f"{out}/classes")
     split = sampling.stratified_split(kept, "label", "glyph_id", test_frac, seed)
     train = split.where(F.col("part") == "train").select("glyph_id")
     last = sampling.nth_smallest(train, "glyph_id", math.ceil(train.count() * (1.0 - validation_frac)))
     late = (F.col("part") == "train") & (F.col("glyph_id") > F.lit(last))
-    rows = split.select("glyph_id", "features", "label", F.when(late, "validation").otherwise(F.col("part")).alias("part"))
+    place = F.array_position(F.array(*map(F.lit, labels)).cast("array<int>"), F.col("label").cast("int")).cast("int") - 1
+    rows = split.select("glyph_id", "features", place.alias("label"), F.when(late, "validation").otherwise(F.col("part")).alias("part"))
     rows.write.partitionBy("part").parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
-    classes = kept.agg(F.max("label")).first()[0]
 
     def pick(part: str) -> DataFrame:
         return stored.where(F.col("part") == part).select(F.col("glyph_id").alias("id"), "features", "label")
 
-    return pick("train"), pick("validation"), pick("test"), int(classes) + 1 if classes is not None else 0
+    return pick("train"), pick("validation"), pick("test"), len(labels)
 
 
 def _train_network(spark: SparkSession, data_dir: str, name: str, epochs: int, batch: int, seed: int = 42):
@@ -240,10 +243,9 @@ def mlp_fit(spark: SparkSession, data_dir: str, epochs: int = 12, batch: int = 3
     """Trains the glyph network, saves its weights, and returns the training summary."""
     if not 5 <= epochs <= 50 or batch not in (16, 32, 64):
         raise ValueError("epochs must be 5 to 50 and batch 16, 32 or 64")
-    train, validation, test, shape, _, _ = _train_network(spark, data_dir, "mlp_fit", epochs, batch)
-    classes = train.unionByName(validation).unionByName(test).select("label").distinct().count()
+    train, validation, _, shape, _, _ = _train_network(spark, data_dir, "mlp_fit", epochs, batch)
     return spark.createDataFrame(
-        [(train.count(), validation.count(), epochs, classes, shape.parameters)],
+        [(train.count(), validation.count(), epochs, shape.classes, shape.parameters)],
         "n_train bigint, n_validation bigint, epochs int, classes int, parameters bigint",
     )
 

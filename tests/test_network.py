@@ -82,3 +82,12 @@ def test_sharded_training_learns_separable_classes(spark):
     assert np.all(np.isfinite(w))
     assert score["n"] == 600 and score["accuracy"] > 0.9
     assert hist[-1]["loss"] < hist[0]["loss"]
+
+
+def test_labels_with_gaps_size_the_network_by_their_number(spark, tmp_path):
+    # Made-up images: the label is the row that is lit.
+    rows = [(i, [[16.0 if r == (0, 1, 5)[i % 3] else float(i % 4) for _ in range(8)] for r in range(8)], (0, 1, 5)[i % 3]) for i in range(240)]
+    spark.createDataFrame(rows, "glyph_id bigint, image array<array<double>>, label int").write.parquet(f"{tmp_path}/glyphs.parquet")
+    fit = specimens.mlp_fit(spark, str(tmp_path), epochs=5).first()
+    assert fit["classes"] == 3 and fit["parameters"] == 64 * 128 + 128 + 128 * 64 + 64 + 64 * 3 + 3
+    assert specimens.mlp_evaluate(spark, str(tmp_path), epochs=12).first()["accuracy"] > 0.9
