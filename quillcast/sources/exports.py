@@ -3,7 +3,8 @@
 The input is a table of ``file_path, content``. Each file's text is split into numbered lines
 with ``posexplode`` and every line is split into fields by a quote-aware regular expression, so
 parsing is built-in SQL expressions spread over the files' partitions; no file passes through
-the driver. Quoting follows CSV: a quoted field may hold the separator and ``""`` stands for
+the driver. Files that lie in a folder are read in ranges instead (:func:`scan_export_folder`), so one
+file may be of any size. Quoting follows CSV: a quoted field may hold the separator and ``""`` stands for
 one quote.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillcast.functions.timestamps import parse_export_time
@@ -176,10 +177,14 @@ def parsed_lines(files: DataFrame, sep: str = ";", readers: Sequence[str] = ("cs
     # Lines are exploded from the same row that holds the header, so no join is needed.
     lines = h.select("file_path", "header_no", "delimiter", "names", F.posexplode("_lines").alias("_pos", "line"))
     lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("int"))
+    return _data_fields(lines, choices), h.drop("_lines")
+
+
+def _data_fields(lines: DataFrame, choices: Sequence[str]) -> DataFrame:
+    """Fields of the non-blank lines after each file's header."""
     lines = lines.where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line")))
     fields = F.transform(split_fields_by(F.col("line"), F.col("delimiter"), choices), unquote)
-    fielded = _computed_once(lines, "fields", fields)
-    return fielded.select("file_path", "line_no", "delimiter", "names", "fields"), h.drop("_lines")
+    return _computed_once(lines, "fields", fields).select("file_path", "line_no", "delimiter", "names", "fields")
 
 
 def _field(names: str, name: str) -> Column:
@@ -193,7 +198,10 @@ def scan_exports(files: DataFrame, reader: str, sep: str = ";") -> DataFrame:
     Files whose header is not the twelve export names are skipped, as are lines with another
     field count. ``NA`` or an empty field is null; timestamps stay text.
     """
-    lines, _ = parsed_lines(files, sep, readers=[reader])
+    return _typed_rows(parsed_lines(files, sep, readers=[reader])[0])
+
+
+def _typed_rows(lines: DataFrame) -> DataFrame:
     good = F.coalesce(F.col("names") == F.array(*[F.lit(c) for c in EXPORT_COLUMNS]), F.lit(False))
     rows = lines.where(good & (F.size("fields") == len(EXPORT_COLUMNS)))
 
@@ -235,6 +243,47 @@ def scan_sniffed_text(files: DataFrame) -> DataFrame:
     return scan_exports(files, "text").select("file_path", "line_no", "delimiter", "time_close", "name", "close")
 
 
+def _numbered_lines(spark: SparkSession, path: str, sep: str, choices: Sequence[str]) -> DataFrame:
+    """Lines of stored files with their numbers, and each file's reader, delimiter and header names.
+
+    A file is read in ranges by many tasks, and a line that crosses the end of a range belongs to
+    the range it starts in. Lines of a range have consecutive ids, so their numbers follow from
+    the number of lines in the ranges before. That is one small row a range, which Spark sends to
+    the lines unless there are very many files.
+    """
+    read = spark.read.option("lineSep", "\n").text(path)
+    text = F.regexp_replace(F.regexp_replace("value", "\r$", ""), BOM_PATTERN, "")
+    lines = read.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("id"), text.alias("line"),
+    )
+    head = F.min(F.when(~is_blank(F.col("line")), F.struct("id", "line")))
+    ranges = lines.groupBy("file_path", "range").agg(F.min("id").alias("first"), F.count("*").alias("lines"), head.alias("head"))
+    before = Window.partitionBy("file_path").orderBy("range")
+    start = F.coalesce(F.sum("lines").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) - F.col("first") + 1
+    ranges = ranges.withColumn("start", start)
+    header = F.when(F.col("head").isNotNull(), F.struct((F.col("start") + F.col("head.id")).alias("no"), F.col("head.line").alias("line")))
+    whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = ranges.withColumn("header", F.first(header, ignorenulls=True).over(whole))
+    reader = reader_for(extension(F.col("file_path")))
+    ranges = ranges.select("file_path", "range", "start", reader.alias("reader"), F.col("header.line").alias("header"), F.col("header.no").alias("header_no"))
+    delimiter = F.when(F.col("reader") == "csv", F.lit(sep)).when(F.col("reader") == "text", sniff_delimiter(F.col("header")))
+    ranges = _header_names(_computed_once(ranges, "delimiter", delimiter), choices)
+    ranges = ranges.where(F.col("reader").isin("csv", "text")).drop("reader", "header")
+    return lines.join(ranges, ["file_path", "range"]).withColumn("line_no", F.col("start") + F.col("id"))
+
+
+def scan_export_folder(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Typed rows of all ``.csv`` and ``.txt`` export files at ``path``, a folder, a file or a pattern.
+
+    Rows are those of :func:`scan_exports`, with a long ``line_no``. Files are read where they lie, in
+    ranges of ``spark.sql.files.maxPartitionBytes``, so a file may be larger than a task's memory. A
+    line break always ends a row, within quotes too.
+    """
+    choices = list(dict.fromkeys([sep, *SNIFF_DELIMITERS]))
+    return _typed_rows(_data_fields(_numbered_lines(spark, path, sep, choices), choices))
+
+
 def ingest_price_exports(files: DataFrame, sep: str = ";") -> tuple[DataFrame, DataFrame]:
     """Parse whole export files into typed price rows and list the rejected files.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from quillcast.plans import prices
@@ -59,3 +60,31 @@ def test_export_lines_by_value(spark, tmp_path):
 def test_files_are_split_once(spark, tmp_path):
     plan = prices.scan_csv(spark, _made_up_exports(spark, tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("(content") <= 2 and plan.count("regexp_extract_all") < 30
+
+
+@pytest.mark.parametrize("range_bytes", [97, 1000, 128 << 20])
+def test_files_read_in_ranges_equal_files_read_whole(spark, tmp_path, range_bytes):
+    # Made-up files: quoted separators, long names, blank lines first and between, and characters of several bytes.
+    header = "\ufeff\n \n" + HEADER
+    rows = [f'o;2025-11-22T23:59:59.999Z;h;l;"Ä;""{i}""{"é" * (i % 90)}";1;2;0.5;{i};3;;s' for i in range(200)]
+    texts = {"big.csv": "\r\n".join([header, *rows[:50], "", *rows[50:]]), "tabs.TXT": "\n".join([HEADER, *rows[:9]]).replace(";", "\t") + "\n"}
+    texts |= {"empty.csv": "", "blank.csv": "\n\n", "head.csv": HEADER, "other.json": "{}", "wrong.csv": "a;b\n1;2"}
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    files = spark.createDataFrame(list(texts.items()), "file_path string, content string")
+    whole = exports.scan_exports(files, "csv").unionByName(exports.scan_exports(files, "text"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        found = exports.scan_export_folder(spark, str(folder))
+        rows_found = [(r.file_path.rsplit("/", 1)[1], *r[1:]) for r in found.collect()]
+        if range_bytes == 97:
+            assert spark.read.text(str(folder)).rdd.getNumPartitions() > 50
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows_found) == 209
+    assert sorted(rows_found, key=lambda r: r[:2]) == sorted((tuple(r) for r in whole.collect()), key=lambda r: r[:2])
