@@ -1,9 +1,10 @@
 """Approximate nearest neighbours over a directed graph with pruned, diverse edges.
 
-Vectors are dealt into shards of bounded size, and each shard gets its own graph. A vector's
-neighbours are proposed by a greedy search through the graph built so far. Robust pruning keeps the
+Vectors are dealt into shards of bounded size with lengths of the same order, and each shard gets its
+own graph. A vector's neighbours are proposed by a greedy search through the graph built so far. Robust pruning keeps the
 nearest proposal, drops those that are much nearer to it than to the vector, and goes on with the
-rest, so that few edges lead in many directions. A query runs a beam search in every shard.
+rest, so that few edges lead in many directions. A query runs a beam search in every shard. How wide a
+shard's beam is follows from its recall, measured against all vectors of the shard on a sample.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from quillcast.session import ship_package
 SHARD_ROWS, QUERY_ROWS = 8_192, 2_048
 #: Edges of a vector, entries kept in a search, and by how much pruning relaxes distances.
 DEGREE, BEAM, RELAXED = 32, 64, 1.2
+#: Recall that a beam must reach on a shard's sample, and vectors in it. Beams double until it is reached.
+RECALL, SAMPLE = 0.97, 64
 #: Entries of a beam that are followed in one step, and searches that run side by side.
 _STEP, _BATCH = 4, 512
 
@@ -127,22 +130,59 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, rela
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
     """Adds a component that makes all vectors equally long, so that nearest means largest inner product."""
+    vectors = vectors / np.abs(vectors).max()
     square = np.einsum("nd,nd->n", vectors, vectors)
     scale = 1 / np.sqrt(square.max())
     rest = np.sqrt(np.maximum(1 - square * scale**2, 0))
     return np.column_stack([vectors * scale, rest]).astype(np.float32)
 
 
+def _directions(queries: np.ndarray) -> np.ndarray:
+    """Queries of length 1, without the added component."""
+    queries = queries / np.abs(queries).max(axis=1, keepdims=True)
+    queries /= np.sqrt(np.einsum("nd,nd->n", queries, queries))[:, None]
+    return np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+
+
 def _packed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids = table["id"].to_numpy()
     return ids, table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
 
 
-def _index_shard(table: pa.Table) -> pa.Table:
+def _wide_enough(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, nearest: int) -> int:
+    """The narrowest beam that finds nearly all of the ``nearest`` points of the sample ``queries``.
+
+    Zero if it would be so wide that comparing all points is cheaper, as for vectors without any clusters.
+    """
+    n = len(points)
+    nearest = min(nearest, n)
+    beam = max(2 * BEAM, 2 * nearest)
+    products = queries @ points.T
+    # Equally near points count as found alike.
+    least = np.partition(products, n - nearest, axis=1)[:, n - nearest, None] - 1e-6
+    while 8 * beam < max(n, 16 * BEAM + 1):
+        found, _ = beam_search(points, edges, entries, queries, beam)
+        near = np.where(found >= 0, np.take_along_axis(products, np.maximum(found, 0), axis=1), -np.inf) >= least
+        if np.minimum(near.sum(axis=1), nearest).mean() >= RECALL * nearest:
+            return beam
+        beam *= 2
+    return 0
+
+
+def _all_compared(vectors: np.ndarray, queries: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's row and its ``nearest`` vectors' places, with all that are as near as the last one."""
+    products = queries @ vectors.T
+    return np.nonzero(products >= np.partition(products, -nearest, axis=1)[:, -nearest, None])
+
+
+def _index_shard(table: pa.Table, nearest: int) -> pa.Table:
     ids, vectors = _packed(table)
-    edges, entries = build_graph(_lifted(vectors))
+    points = _lifted(vectors)
+    edges, entries = build_graph(points)
+    sample = np.random.default_rng(len(ids)).permutation(len(ids))[:SAMPLE]
+    beam = _wide_enough(points, edges, entries, _directions(vectors[sample]), nearest)
     fields = {"ids": ids, "vectors": vectors, "edges": edges, "entries": entries}
-    return pa.table({"shard": table["shard"][:1]} | {k: [v.tobytes()] for k, v in fields.items()})
+    return pa.table({"shard": table["shard"][:1], "beam": [beam]} | {k: [v.tobytes()] for k, v in fields.items()})
 
 
 def _search_shard(index: pa.Table, queries: pa.Table, nearest: int) -> pa.Table:
@@ -153,11 +193,15 @@ def _search_shard(index: pa.Table, queries: pa.Table, nearest: int) -> pa.Table:
     graph = {k: np.frombuffer(index[k][0].as_py(), t) for k, t in (("ids", np.int64), ("vectors", np.float64), ("edges", np.int32), ("entries", np.int32))}
     n = len(graph["ids"])
     vectors = graph["vectors"].reshape(n, -1)
-    directions = q / np.sqrt(np.einsum("nd,nd->n", q, q))[:, None]
-    lifted = np.column_stack([directions, np.zeros(len(q))]).astype(np.float32)
-    found, _ = beam_search(_lifted(vectors), graph["edges"].reshape(n, -1), graph["entries"], lifted, max(2 * BEAM, 2 * nearest))
-    i, j = np.nonzero(found >= 0)
-    place = found[i, j]
+    beam = index["beam"][0].as_py()
+    if beam:
+        found, _ = beam_search(_lifted(vectors), graph["edges"].reshape(n, -1), graph["entries"], _directions(q), beam)
+        i, j = np.nonzero(found >= 0)
+        place = found[i, j]
+    else:
+        parts = [_all_compared(vectors, q[at : at + _BATCH], min(nearest, n)) for at in range(0, len(q), _BATCH)]
+        i = np.concatenate([rows + at * _BATCH for at, (rows, _) in enumerate(parts)])
+        place = np.concatenate([places for _, places in parts])
     score = np.einsum("pd,pd->p", q[i], vectors[place])
     order = np.lexsort((graph["ids"][place], -score, i))
     i, place, score = i[order], place[order], score[order]
@@ -169,16 +213,25 @@ def _search_shard(index: pa.Table, queries: pa.Table, nearest: int) -> pa.Table:
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Rows as ``id`` and ``vector`` (double), without vectors that cannot be compared.
 
-    Left out are null vectors and ids, vectors with null or non-finite components, zero vectors, and
-    vectors whose length is not the most frequent one.
+    Left out are null vectors and ids, vectors with null or non-finite components, and zero vectors.
     """
     vector = F.col(vector_column).cast("array<double>")
     whole = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    good = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
+    return rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
         F.col("id").isNotNull() & whole & F.exists("vector", lambda x: x != 0)
     )
-    sizes = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (sizes["n"] if sizes else 0))
+
+
+def _with_length_class(rows: DataFrame) -> DataFrame:
+    """Adds ``size``, the number of components, and ``length``, the binary logarithm of the length, rounded down.
+
+    Components are divided by the largest one, so squares of very large and small ones stay numbers.
+    """
+    # Exploded, so that it is worked out once a row and not once a component.
+    most = F.explode(F.array(F.array_max(F.transform("vector", F.abs)))).alias("most")
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + (x / F.col("most")) * (x / F.col("most")))
+    length = F.floor(F.log2("most") + F.log2(square) / 2).cast("int").alias("length")
+    return rows.select("*", F.size("vector").alias("size"), most).select("*", length).drop("most")
 
 
 def nearest_by_inner_product(
@@ -188,7 +241,8 @@ def nearest_by_inner_product(
 
     ``is_query`` is a condition on ``id``. Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, the inner product
     in double precision; ties go to the smaller id. Equal vectors are indexed once and all count as
-    results. See :func:`usable_vectors` for the vectors that take no part.
+    results. Vectors are compared with those of as many components. See :func:`usable_vectors` for the
+    vectors that take no part.
     """
     ship_package(rows.sparkSession)
     vectors = stored(usable_vectors(rows, id_column, vector_column), "vector-graph-rows")
@@ -196,20 +250,28 @@ def nearest_by_inner_product(
     alike = Window.partitionBy("vector").orderBy("id")
     first = vectors.withColumn("nth", F.row_number().over(alike)).where(F.col("nth") <= nearest + 1)
     nodes = first.groupBy("vector").agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("members"))
-    nodes = stored(nodes, "vector-graph-nodes")
+    nodes = stored(_with_length_class(nodes), "vector-graph-nodes")
     asked = vectors.where(is_query)
-    shards = max(1, -(-nodes.count() // shard_rows))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
 
+    def index(table: pa.Table) -> pa.Table:
+        return _index_shard(table, nearest + 1)
+
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         return _search_shard(index, queries, nearest + 1)
 
-    sharded = nodes.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
-    graphs = sharded.groupBy("shard").applyInArrow(_index_shard, "shard long, ids binary, vectors binary, edges binary, entries binary")
-    graphs = stored(graphs, "vector-graph-index").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-    queries = asked.select(
-        "id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")).alias("shard")
-    )
+    # Vectors of one order of length share shards; a few very long ones would blur all others.
+    groups = nodes.groupBy("size", "length").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
+    groups = stored(groups, "vector-graph-shards")
+    shard = F.concat_ws(":", "size", "length", "part").alias("shard")
+    part = F.pmod(F.xxhash64("id"), "parts").alias("part")
+    sharded = nodes.join(groups, ["size", "length"]).select("id", "vector", "size", "length", part).select("id", "vector", shard)
+    fields = "shard string, beam long, ids binary, vectors binary, edges binary, entries binary"
+    graphs = stored(sharded.groupBy("shard").applyInArrow(index, fields), "vector-graph-index")
+    graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
+    every = groups.select("size", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    queries = asked.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("size"))
+    queries = queries.join(every.select("size", shard), "size").drop("size")
     found = graphs.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest + 1)

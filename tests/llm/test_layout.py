@@ -139,6 +139,25 @@ def test_vector_search_recall_over_shards(spark):
     assert np.mean([len({*ids} & {*_best(vectors, q, 10)}) / 10 for q, ids in found.items()]) >= 0.95
 
 
+@pytest.mark.parametrize("kind", ["no clusters", "one far longer", "many lengths"])
+def test_vector_search_recall_on_hard_vectors(spark, kind):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(4000 if kind == "no clusters" else 1500, 64))
+    if kind == "one far longer":
+        points = points / np.linalg.norm(points, axis=1)[:, None] + 2 * np.eye(64)[np.arange(1500) % 9]
+        points[7] *= 10_000
+    if kind == "many lengths":
+        points *= 10.0 ** draw.integers(-3, 3, 1500)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found: dict[int, set[int]] = {}
+    for r in nearest_by_inner_product(table, F.col("id") % 20 == 0, 10).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
+    products = points[::20] @ points.T
+    products[np.arange(len(products)), np.arange(0, len(points), 20)] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :10]
+    assert np.mean([len(found[20 * i] & {*b.tolist()}) / 10 for i, b in enumerate(best)]) >= 0.95
+
+
 def test_vector_search_of_odd_rows(spark):
     same = [1.0, 0.0]
     rows = [*((i, same) for i in range(50)), (60, [0.5, 1.0]), (61, None), (62, [0.0, 0.0]), (63, [1.0, None]), (64, [1.0, float("nan")]), (65, [float("inf"), 1.0]), (66, [1.0]), (None, same)]
