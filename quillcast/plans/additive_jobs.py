@@ -166,6 +166,31 @@ def additive_forecast_check(spark: SparkSession, data_dir: str, train_frac: floa
     return found.select(*keys, "n_train", "n_test", *measured)
 
 
+def forecast_coverage_check(spark: SparkSession, data_dir: str, train_frac: float = 0.9, ci: float = 0.95) -> DataFrame:
+    """Whether the linear forecast's bounds hold as many unseen days of each price series as they claim.
+
+    The model is fitted to the first ``train_frac`` of a series' days and gives the others bounds. One
+    row per series with the days of both parts, the days ``below`` and ``above`` the bounds, and
+    ``coverage``, the share within them. A close on a bound is within. All three are null for series
+    with fewer than two days to fit.
+    """
+    keys = prices.KEYS
+    hist, _ = _saved_price_series(spark, data_dir, "forecast_coverage_check")
+    split = series.ordered_split(hist, keys, [("train", train_frac)])
+    models = additive.fit_additive(split.where(F.col("part") == "train").drop("part"), keys, "linear")
+    unseen = split.where(F.col("part") != "train").select(*keys, "ds")
+    bounded = additive.forecast(models, unseen, keys, ci=ci).select(*keys, "ds", "yhat_lower", "yhat_upper")
+    days = split.join(bounded, [*keys, "ds"], "left")
+    counts = days.groupBy(*keys).agg(
+        F.count_if(F.col("part") == "train").alias("n_train"), F.count_if(F.col("part") != "train").alias("n_test"),
+        F.count_if(F.col("y") < F.col("yhat_lower")).alias("below"), F.count_if(F.col("y") > F.col("yhat_upper")).alias("above"),
+    )
+    coverage = (1 - (F.col("below") + F.col("above")) / F.col("n_test")).alias("coverage")
+    known = F.col("n_train") >= 2
+    found = counts.select(*keys, "n_train", "n_test", "below", "above", coverage)
+    return found.withColumns({c: F.when(known, F.col(c)) for c in ("below", "above", "coverage")})
+
+
 def additive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the bars; 12-day linear forecast with in-sample MSE and R²; 5-day logistic forecast.
 

@@ -157,3 +157,19 @@ def test_outlook_of_stored_series(spark, odd):
     assert (known[["yhat", "yhat_lower", "yhat_upper"]] >= 0).all().all()
     assert (known.yhat_lower <= known.yhat + 1e-9).all() and (known.yhat <= known.yhat_upper + 1e-9).all()
     assert (known.groupby(["venue", "symbol", "ds"]).yhat.nunique() == 1).all()
+
+
+def test_bounds_cover_unseen_days_of_noisy_lines(spark, tmp_path):
+    # Made-up bars: straight lines with noise, a series too short to fit, and one of a single day.
+    rng = np.random.default_rng(3)
+    closes = {f"L{i}-USD": 100 + i + 0.2 * np.arange(220) + rng.normal(size=220) for i in range(20)} | {"TWO-USD": [1.0, 2.0], "ONE-USD": [5.0]}
+    days = np.datetime64("2025-01-01") + np.arange(220)
+    rows = [("x", s, f"{d}T23:59:59.999Z", float(c), "f") for s, y in closes.items() for d, c in zip(days, y)]
+    bars = spark.createDataFrame(rows, "venue string, symbol string, time_close string, close double, source_file string")
+    bars.withColumn("loaded_at", F.lit("2026-01-01").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/price_bars.parquet")
+    found = {r.symbol: r for r in additive_jobs.forecast_coverage_check(spark, str(tmp_path)).collect()}
+    assert set(found) == set(closes)
+    assert tuple(found["TWO-USD"])[2:] == (1, 1, None, None, None) and tuple(found["ONE-USD"])[2:] == (0, 1, None, None, None)
+    lines = [r for s, r in found.items() if s[0] == "L"]
+    assert all((r.n_train, r.n_test) == (198, 22) and r.coverage == pytest.approx(1 - (r.below + r.above) / 22) for r in lines)
+    assert 0.8 <= np.mean([r.coverage for r in lines]) < 1
