@@ -2,7 +2,7 @@
 
 A byte-pair vocabulary learnt from ordinary text spends few tokens on words and many on random
 characters. A long string with few characters a token is therefore a likely key, unless its form
-shows that it is a digest. Words joined to a key, as in a path, are told apart from it.
+shows that it is a digest or an identifier. Words joined to a key, as in a path, are told apart from it.
 """
 
 from __future__ import annotations
@@ -38,6 +38,12 @@ _LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARS},}}")
 _PIECE = re.compile(r"([A-Za-z0-9]++)={0,2}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 _UUID = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}(?![A-Za-z0-9])")
+# Digests in base 64 after their method's name: package integrity values and key fingerprints.
+_NAMED_DIGEST = re.compile(
+    r"(?<![A-Za-z0-9])(?ai:sha)(?:1[-:=][\w+/-]{27}|256[-:=][\w+/-]{43}|384[-:=][\w+/-]{64}|512[-:=][\w+/-]{86})={0,2}(?![\w+/=-])", re.ASCII
+)
+# Sortable identifiers in base 32; those made from 2004 to 2039 begin so.
+_SORTABLE_ID = re.compile(r"01[0-9A-HJKMNP-TV-Z]{24}")
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,13 +64,17 @@ def _random_strings(text: str, covered: Covered, encoding: tiktoken.Encoding, ma
     A separator next to a key is reported with it, since it may be its first or last character.
     """
     found = []
+    digests = Covered([("digest", *m.span()) for m in _NAMED_DIGEST.finditer(text)])
     for run in _LONG.finditer(text):
         known = Covered([("uuid", *m.span()) for m in _UUID.finditer(text, *run.span())])
         start = end = None
         excess = 0.0  # tokens above those that ordinary text of this length takes, in characters
         for m in _PIECE.finditer(text, *run.span()):
-            gain = max_chars_per_token * len(encoding.encode_ordinary(m[1])) - len(m[1])
-            if gain < 0 or covered(*m.span()) or known(*m.span()) or _DIGEST.fullmatch(m[1]):
+            # Constants are written in capitals, which the vocabulary knows less well than the same words in small letters.
+            word = m[1].lower() if m[1].isalpha() and m[1].isupper() else m[1]
+            gain = max_chars_per_token * len(encoding.encode_ordinary(word)) - len(word)
+            is_known = digests(*m.span()) or known(*m.span()) or _DIGEST.fullmatch(m[1]) or _SORTABLE_ID.fullmatch(m[1])
+            if gain < 0 or covered(*m.span()) or is_known:
                 found.append((start, end, excess))
                 start, excess = None, 0.0
                 continue

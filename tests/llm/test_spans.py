@@ -6,6 +6,7 @@ All names, numbers and keys here are made up for the tests.
 from __future__ import annotations
 
 import os
+import base64
 import random
 import re
 import string
@@ -89,6 +90,26 @@ def test_identifiers_among_words_are_no_secrets(ranks):
         assert secrets_in(harmless, ranks) == []
 
 
+def test_known_digests_and_identifiers_are_no_secrets(ranks):
+    # Made-up digests, fingerprints and identifiers.
+    draw = random.Random(12)
+
+    def digest(size: int) -> str:
+        return base64.b64encode(draw.randbytes(size)).decode()
+
+    base32 = "0123456789ABCDEFGHJKMNPQRSTVWXYZ"
+    for _ in range(100):
+        for known in (
+            f'"integrity": "sha512-{digest(64)}",', f"sha256-{digest(32)}", f"sha384-{digest(48)}", f"SHA256:{digest(32)[:43]} user@host",
+            "01" + "".join(draw.choices(base32, k=24)), f"id=01{''.join(draw.choices(base32, k=24))}&x",
+        ):
+            assert secrets_in(known, ranks) == [], known
+        key = digest(32)
+        assert [s[0] for s in secrets_in(f"value {key} of sha512", ranks)] == ["random"], key
+    for name in ("_SCALAR_PANDAS_ITER_UDF", "MAX_RESULT_SIZE_EXCEEDED_ERROR", "SQL_GROUPED_MAP_PANDAS_UDF_WITH_STATE"):
+        assert secrets_in(f"if kind == {name}:", ranks) == []
+
+
 def test_odd_rows_of_secrets(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(1, None, "x"), (2, "", "x"), (3, "ä token=abcdef", "x"), (3, "ä token=abcdef", "x"), (4, "word " * 50_000 + "token=abcdef", "x")]
