@@ -259,6 +259,41 @@ def forecast(
     return staged.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
+def forecast_from_month_ends(series: DataFrame, keys: Sequence[str], horizon: int = 12, least_days: int = 36) -> DataFrame:
+    """What linear models that know a series only up to a month's end forecast for the days after it.
+
+    A model is fitted at each month end with ``least_days`` values on or before it and at least one in
+    the ``horizon`` days after. Returns ``keys, origin, days_ahead, y, yhat, last`` for those days, with
+    ``last`` the latest value that the model knew. ``series`` has one finite value a day at most.
+    All models of a series share one task, so its history is moved once and not for every month.
+    """
+    keys = list(keys)
+    spark = series.sparkSession
+    ship_package(spark)
+    numbers = [StructField(c, DoubleType()) for c in ("y", "yhat", "last")]
+    schema = StructType([*[series.schema[k] for k in keys], StructField("origin", DateType()), StructField("days_ahead", IntegerType()), *numbers])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        days, y = _days(pdf["ds"]), pdf["y"].to_numpy(dtype=float)
+        months = pdf["ds"].to_numpy().astype("datetime64[M]")
+        found = []
+        for month in np.arange(months[0], months[-1] + 1):
+            origin = (month + 1).astype("datetime64[D]") - 1
+            end = float(origin.astype(int))
+            seen, ahead = np.searchsorted(days, [end, end + horizon], "right")
+            if seen < least_days or seen == ahead:
+                continue
+            yhat = am.predict_linear(am.fit(days[:seen], y[:seen]), days[seen:ahead])
+            found.append(pd.DataFrame({"origin": origin.item(), "days_ahead": (days[seen:ahead] - end).astype(int), "y": y[seen:ahead], "yhat": yhat, "last": y[seen - 1]}))
+        if not found:
+            return pd.DataFrame(columns=schema.names)
+        return pd.concat(found).assign(**{k: pdf[k].iloc[0] for k in keys})[schema.names]
+
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return series.select(*keys, "ds", F.col("y").cast("double")).repartition(tasks, *keys).groupBy(*keys).applyInPandas(run, schema)
+
+
 def components(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Long rows ``keys, ds, component, value`` of the trend and each term a model has."""
     cols = ["trend", *COMPONENTS, "holidays"]

@@ -264,6 +264,13 @@ def trend_scaled(t: np.ndarray, growth: str, k: float, m: float, cps: np.ndarray
     return k * t + m + h if growth == "linear" else k * (t - m) + h
 
 
+def predict_linear(model: AdditiveFit, days: np.ndarray) -> np.ndarray:
+    """Point forecast of a usable linear fit without holidays; ``days`` as in :func:`fit`."""
+    t = (days - model.d0) / model.span
+    trend = trend_scaled(t, "linear", model.k, model.m, np.array(model.changepoints), np.array(model.deltas))
+    return model.y_scale * (trend + fourier(days, model.terms) @ np.array(model.betas))
+
+
 def simulate_bounds(
     t: np.ndarray, growth: str, k: float, m: float, cps: np.ndarray, deltas: np.ndarray, sigma: float,
     y_scale: float, seasonal: np.ndarray, cap: np.ndarray | None, floor: np.ndarray | None,

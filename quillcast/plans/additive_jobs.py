@@ -191,6 +191,22 @@ def forecast_coverage_check(spark: SparkSession, data_dir: str, train_frac: floa
     return found.withColumns({c: F.when(known, F.col(c)) for c in ("below", "above", "coverage")})
 
 
+def forecast_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the linear forecast's error grows with the days ahead, from 1 to 12.
+
+    Each price series is forecast from every past month end by a model that knows only the days up to
+    it. One row per series and days ahead, with the number of forecasts and their errors; ``last_mae``
+    is the error of simply repeating the last close, which a useful forecast beats.
+    """
+    keys = prices.KEYS
+    hist, _ = _saved_price_series(spark, data_dir, "forecast_horizon_job")
+    error = F.col("yhat") - F.col("y")
+    return additive.forecast_from_month_ends(hist, keys, horizon=12).groupBy(*keys, "days_ahead").agg(
+        F.count("*").alias("n"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(F.col("last") - F.col("y"))).alias("last_mae"),
+    )
+
+
 def additive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the bars; 12-day linear forecast with in-sample MSE and R²; 5-day logistic forecast.
 

@@ -173,3 +173,30 @@ def test_bounds_cover_unseen_days_of_noisy_lines(spark, tmp_path):
     lines = [r for s, r in found.items() if s[0] == "L"]
     assert all((r.n_train, r.n_test) == (198, 22) and r.coverage == pytest.approx(1 - (r.below + r.above) / 22) for r in lines)
     assert 0.8 <= np.mean([r.coverage for r in lines]) < 1
+
+
+def test_forecasts_from_month_ends_know_only_earlier_days(spark):
+    first = dt.datetime(2024, 1, 1)
+    rows = [("a", first + dt.timedelta(days=i), 5.0 + i + 3.0 * float(np.sin(i))) for i in range(160) if i % 11]
+    rows += [("short", first + dt.timedelta(days=i), 1.0) for i in range(35)]
+    series = spark.createDataFrame(rows, "k string, ds timestamp_ntz, y double")
+    made = additive.forecast_from_month_ends(series, ["k"]).toPandas()
+    assert set(made["k"]) == {"a"}
+    assert sorted(set(made["origin"].astype(str))) == ["2024-02-29", "2024-03-31", "2024-04-30", "2024-05-31"]
+    for origin, part in made.groupby("origin"):
+        known = series.where((series.k == "a") & (series.ds <= dt.datetime.combine(origin, dt.time())))
+        models = additive.fit_additive(known, ["k"])
+        ahead = [("a", dt.datetime.combine(origin, dt.time()) + dt.timedelta(days=int(d))) for d in sorted(part["days_ahead"])]
+        want = additive.predict(models, spark.createDataFrame(ahead, "k string, ds timestamp_ntz"), ["k"]).orderBy("ds").toPandas()
+        part = part.sort_values("days_ahead")
+        assert np.allclose(part["yhat"], want["yhat"])
+        actual = {r[1]: r[2] for r in rows if r[0] == "a"}
+        assert list(part["y"]) == [actual[d] for _, d in ahead]
+        assert set(part["last"]) == {max((d, v) for d, v in actual.items() if d <= dt.datetime.combine(origin, dt.time()))[1]}
+
+
+def test_a_rising_line_is_forecast_better_than_by_its_last_value(spark):
+    rows = [("a", dt.datetime(2023, 1, 1) + dt.timedelta(days=i), 100.0 + 0.5 * i) for i in range(250)]
+    series = spark.createDataFrame(rows, "k string, ds timestamp_ntz, y double")
+    far = additive.forecast_from_month_ends(series, ["k"]).where("days_ahead = 12").toPandas()
+    assert (far["yhat"] - far["y"]).abs().mean() < (far["last"] - far["y"]).abs().mean()
