@@ -28,8 +28,9 @@ from quillcast.session import ship_package
 
 # Adam step size and moment decays, and the probability floor of the reported log loss.
 LEARNING_RATE = 0.001
-# Parts of the training rows that are trained side by side in an epoch.
-SHARDS = 2
+# Training rows of one part. Parts are trained side by side, so this bounds a task however large the
+# table is, and leaves each part enough batches to learn from between two averages.
+PART_ROWS = 4096
 BETA1, BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 PROB_FLOOR = 1e-7
 
@@ -133,17 +134,20 @@ def _matrix(features: pd.Series) -> np.ndarray:
 
 def train(
     train_rows: DataFrame, shape: Shape, epochs: int = 12, batch: int = 32, seed: int = 42,
-    validation: DataFrame | None = None, shards: int = SHARDS, id_col: str = "id",
+    validation: DataFrame | None = None, shards: int | None = None, id_col: str = "id",
 ) -> tuple[np.ndarray, list[dict]]:
     """Trains on ``id, features (array), label`` rows; returns the weights and per-epoch history.
 
     ``history`` rows hold ``epoch, loss, accuracy`` over the training rows during the epoch
     and, with ``validation``, ``val_loss, val_accuracy`` after it.
 
-    Each epoch trains on ``shards`` random parts side by side and averages their weights. The result
-    depends on ``shards``, so it is the caller's choice and not derived from the cluster or the table.
+    Each epoch trains on ``shards`` random parts side by side and averages their weights. By default
+    there is one for each ``PART_ROWS`` rows, rounded up, whatever the cluster, as the result depends
+    on their number.
     """
     spark = train_rows.sparkSession
+    if shards is None:
+        shards = max(1, -(-train_rows.count() // PART_ROWS))
     ship_package(spark)
     w = init_weights(shape, seed)
     m = np.zeros_like(w)

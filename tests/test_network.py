@@ -84,6 +84,19 @@ def test_sharded_training_learns_separable_classes(spark):
     assert hist[-1]["loss"] < hist[0]["loss"]
 
 
+def test_larger_tables_train_in_more_parts_and_learn_as_well(spark, monkeypatch):
+    shape = network.Shape(inputs=4, hidden1=16, hidden2=8, classes=3, dropout=0.0)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 4))
+    y = np.argmax(x[:, :3] + 0.3 * x[:, 1:4] ** 2, axis=1)
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(y[i])) for i in range(6000)], "id bigint, features array<double>, label int")
+    monkeypatch.setattr(network, "PART_ROWS", 750)  # eight parts
+    in_parts = network.evaluate(df, network.train(df, shape, epochs=8, seed=1)[0], shape)["accuracy"]
+    # The same number of steps in one task, on as many rows as each part holds.
+    alone = network.evaluate(df, network.train(df.where("id % 8 = 0"), shape, epochs=8, seed=1, shards=1)[0], shape)["accuracy"]
+    assert in_parts >= alone - 0.01
+
+
 def test_labels_with_gaps_size_the_network_by_their_number(spark, tmp_path):
     # Made-up images: the label is the row that is lit.
     rows = [(i, [[16.0 if r == (0, 1, 5)[i % 3] else float(i % 4) for _ in range(8)] for r in range(8)], (0, 1, 5)[i % 3]) for i in range(240)]
