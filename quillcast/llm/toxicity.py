@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillcast.llm.storage import stored
 from quillcast.session import ship_package
 
-#: Labelled documents of each class that the model is fitted to, and the longest text among them.
-SAMPLE_ROWS, SAMPLE_CHARS = 2_500, 200_000
+#: Labelled documents of each class that the model is fitted to, and the characters of all their texts together.
+SAMPLE_ROWS, SAMPLE_CHARS = 2_500, 30_000_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
@@ -127,15 +128,23 @@ def fit_toxicity(
 ) -> SentenceModel:
     """Fits a model to the texts of ``docs`` and the column ``toxic`` (1 or 0) of ``labels``, by ``doc_id``.
 
-    It takes up to ``sample_rows`` labels of each class, chosen by a hash of the id, and leaves out
-    texts of over ``sample_chars`` characters. Null ids, texts and labels take no part. Without a
+    It takes up to ``sample_rows`` labels of each class, chosen by a hash of the id. If their texts have
+    over ``sample_chars`` characters together, it leaves out the longest, as few as it can. Null ids, texts and labels take no part. Without a
     toxic document every score is near 0.
     """
     known = labels.where("doc_id is not null").select("doc_id", "toxic")
     picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (0, 1)]
     # Two samples of ids at most are broadcast, so no text moves but those that are fitted.
-    texts = docs.where(F.length("text").between(1, sample_chars)).select("doc_id", "text")
-    rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "toxic").collect()
+    texts = docs.where("text != ''").select("doc_id", "text")
+    sample = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    sample = stored(sample.select("text", "toxic", F.length("text").alias("chars")), "labelled-texts")
+    longest, room = 0, sample_chars
+    for length in sample.groupBy("chars").agg(F.sum("chars").alias("total")).orderBy("chars").collect():
+        room -= length["total"]
+        if room < 0:
+            break
+        longest = length["chars"]
+    rows = sample.where(F.col("chars") <= longest).select("text", "toxic").collect()
     if not any(r["toxic"] for r in rows):
         return SentenceModel(-30.0, {})
     rows.sort()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import lru_cache
+from importlib import resources
 
 import pandas as pd
 from ahocorasick import Automaton
@@ -12,16 +13,20 @@ from pyspark.sql import functions as F
 
 from quillcast.session import ship_package
 
-#: One of these in an address is enough to reject it.
-STRICT_TERMS = ("porn", "xxx", "hardcore", "escort", "camgirl", "hentai", "warez", "keygen", "onlinecasino", "free-spins")
-#: Harmless alone; several different ones together are not.
-SOFT_TERMS = ("adult", "bet", "bonus", "casino", "cheap", "crack", "dating", "download", "jackpot", "nude", "pills", "poker", "sexy", "torrent", "viagra")
 #: Different soft terms that reject an address.
 SOFT_HITS = 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+@lru_cache(maxsize=1)
+def vocabulary() -> dict[str, tuple[str, ...]]:
+    """The ``strict`` and ``soft`` terms that come with the package."""
+    lines = resources.files("quillcast.llm").joinpath("url_terms.txt").read_text("utf-8").splitlines()
+    terms = [line.split() for line in lines if line and not line.startswith("#")]
+    return {kind: tuple(t for k, t in terms if k == kind) for kind in ("strict", "soft")}
+
+
 @lru_cache(maxsize=4)
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> Automaton:
     found = Automaton()
@@ -36,14 +41,16 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> Automaton:
 def rejected(url: str | None, strict: tuple[str, ...], soft: tuple[str, ...], soft_hits: int) -> bool:
     """Whether the vocabulary rejects an address.
 
-    A term counts only where no letter or digit touches it, so ``bet`` is not found in ``alphabet``.
+    A term counts only where no letter or digit touches it, but for an ``s`` that makes it a plural. So
+    ``bet`` is found in ``free-bets`` and not in ``alphabet``, and ``bet`` and ``bets`` count once.
     """
     if not url or not (strict or soft):
         return False
     text, seen = url.lower(), set()
     for end, (term, is_strict) in _automaton(strict, soft).iter(text):
         start = end + 1 - len(term)
-        if (start and text[start - 1].isalnum()) or text[end + 1 : end + 2].isalnum():
+        after = end + 2 if text[end + 1 : end + 2] == "s" else end + 1
+        if (start and text[start - 1].isalnum()) or text[after : after + 1].isalnum():
             continue
         if is_strict:
             return True
@@ -78,18 +85,20 @@ def matching_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]])
 def judge_urls(
     pages: DataFrame,
     rules: Iterable[tuple[str, str]] = (),
-    strict: Iterable[str] = STRICT_TERMS,
-    soft: Iterable[str] = SOFT_TERMS,
+    strict: Iterable[str] | None = None,
+    soft: Iterable[str] | None = None,
     soft_hits: int = SOFT_HITS,
 ) -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) by the ``url`` column.
 
     The longest fitting rule decides. Without one, the vocabulary does: one strict term or
     ``soft_hits`` different soft terms block the page. Addresses without terms, null ones included,
-    are allowed. Columns of these names are replaced.
+    are allowed. Columns of these names are replaced. Terms are in lower case; by default they are those
+    of :func:`vocabulary`.
     """
     ship_package(pages.sparkSession)
-    strict, soft = tuple(strict), tuple(soft)
+    strict = vocabulary()["strict"] if strict is None else tuple(strict)
+    soft = vocabulary()["soft"] if soft is None else tuple(soft)
 
     @F.pandas_udf("boolean")
     def by_terms(urls: pd.Series) -> pd.Series:

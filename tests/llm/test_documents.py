@@ -154,3 +154,13 @@ def test_toxicity_without_usable_labels(spark):
     model = fit_toxicity(docs, labels)
     assert model.score("a b")[0] < 0.01
     assert fit_toxicity(docs.limit(0), labels.limit(0)).score(None)[0] == 0
+
+
+def test_long_labelled_texts_are_fitted_while_there_is_room(spark):
+    """The texts are made up; the offending word occurs only in very long ones."""
+    filler = "a calm and harmless sentence about rivers. " * 6000
+    docs = [(i, f"{filler} you grumblesnout. {filler}" if i < 4 else f"{filler if i < 6 else ''} some other text {i}.") for i in range(40)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 4)) for i in range(40)], "doc_id long, toxic int")
+    assert fit_toxicity(docs, labels).score("you grumblesnout")[0] > 0.5
+    assert fit_toxicity(docs, labels, sample_chars=100_000).score("you grumblesnout")[0] < 0.01

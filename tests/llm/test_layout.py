@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quillcast.llm.byte_shards import contiguous_shards, ordered_blocks, with_slots
 from quillcast.llm.chat_perspectives import rotate_perspectives
 from quillcast.llm.source_mixing import fair_slots, in_mixture_order, interleave_sources, schedule
-from quillcast.llm.url_filter import judge_urls
+from quillcast.llm.url_filter import SOFT_HITS, judge_urls, rejected, vocabulary
 from quillcast.llm.vector_graph import nearest_by_inner_product
 
 
@@ -92,6 +93,28 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("host", ["casino-win", "free-bets", "adult-x", "spam-farm", "ads-track", "cheap-pills"])
+def test_unwanted_hosts_are_rejected(host):
+    known = vocabulary()
+    assert rejected(f"https://www.{host.upper()}.example.com/en/1.html", known["strict"], known["soft"], SOFT_HITS)
+
+
+def test_random_addresses_agree_with_a_plain_search():
+    known = vocabulary()
+    assert not set(known["strict"]) & set(known["soft"])
+    draw = np.random.default_rng(4)
+    pieces = [*draw.choice(known["soft"], 12), *draw.choice(known["strict"], 2), "alphabet", "news", "s", "9", "x"]
+    joints = ["-", "/", ".", "_", "", "", "s-", "s"]
+    verdicts = Counter()
+    for _ in range(3000):
+        url = "http://" + "".join(draw.choice(pieces) + draw.choice(joints) for _ in range(4))
+        hits = {t for k in known for t in known[k] if re.search(rf"(?<![^\W_]){re.escape(t)}s?(?![^\W_])", url)}
+        want = bool(hits & set(known["strict"])) or len(hits) >= SOFT_HITS
+        assert rejected(url, known["strict"], known["soft"], SOFT_HITS) == want, url
+        verdicts[want] += 1
+    assert min(verdicts.values()) > 300
+
+
 def test_every_speaker_gets_its_own_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bo b", "Hello"), (1, 3, "ann", None), (1, 70, "cy", "Late"), (2, None, None, "?"), (None, 1, "ann", "lost"), (3, 0, "system", "alone")]
