@@ -130,14 +130,21 @@ def ingest_price_exports(spark: SparkSession, data_dir: str, sep: str = ";") ->
 def upsert_price_history(spark: SparkSession, data_dir: str, batches: int = 1, root: str | None = None) -> DataFrame:
     """Merges the price bars into a persistent daily history at ``root``, by default a fresh folder.
 
-    Only source files that are new or changed since earlier runs are read. They are merged in
-    ``batches`` loads (by a hash of the file name), so a restart after a stop repeats one load at most.
+    Only files of the table that are new or changed since earlier runs are read, and of those only source
+    files with other content than before are merged. That is done in ``batches`` loads (by a hash of the
+    source file's name), so a restart after a stop repeats one load at most.
     """
     bars = price_bars(spark, data_dir)
     root = root or run_dir(spark, "upsert_price_history")
+    found = history.new_table_files(spark, root, bars).collect()
+    if not found:
+        return history.read_history(spark, root)
+    # Listed now, so that a file that arrives during the merge is left to the next run.
+    bars = bars.where(F.col("_metadata.file_path").isin([f["path"] for f in found]))
     load = F.pmod(F.xxhash64(F.coalesce(F.col("source_file"), F.lit(""))), F.lit(batches))
     for b in range(batches):
         history.merge_new_files(spark, root, bars.where(load == b) if batches > 1 else bars)
+    history.remember_table_files(spark.createDataFrame(found), root)
     return history.read_history(spark, root)
 
 

@@ -7,6 +7,7 @@ The history lives under one root folder:
 * ``incoming/<batch>-<id>/``: a batch's valid rows, staged once;
 * ``quarantine/<batch>-<id>/``: the rejected rows of a batch;
 * ``files/batch=<batch>/``: the source files a load read, with their row counts and content sums;
+* ``table_files/``: the files of the bar table that were merged in full;
 * ``_log/``: one appended row per committed merge (``version, batch_id, snapshot,
   quarantine, months``).
 
@@ -34,6 +35,7 @@ from quillcast.operators import cleaning
 
 KEYS = ["venue", "symbol", "ds"]
 LOG_SCHEMA = "version bigint, batch_id string, snapshot string, quarantine string, months array<string>"
+TABLE_FILES = ["path", "size", "changed"]
 EMPTY_SCHEMA = "venue string, symbol string, ds timestamp_ntz, y double, loaded_at timestamp_ntz"
 
 
@@ -96,6 +98,26 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*paths)
 
 
+def new_table_files(spark: SparkSession, root: str, bars: DataFrame) -> DataFrame:
+    """Files of the stored table ``bars`` that are new or changed since :func:`remember_table_files`.
+
+    Returns ``path, size, changed``. Files are told apart by these alone, so no column of the table is read.
+    """
+    now = bars.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().toDF(*TABLE_FILES)
+    try:
+        known = spark.read.schema(now.schema).parquet(f"{root.rstrip('/')}/table_files")
+    except AnalysisException as exc:  # the first run
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return now
+    return now.join(known, TABLE_FILES, "left_anti")
+
+
+def remember_table_files(files: DataFrame, root: str) -> None:
+    """Notes that all bars of ``files`` are merged."""
+    files.write.mode("append").parquet(f"{root.rstrip('/')}/table_files")
+
+
 def unread_files(spark: SparkSession, root: str, bars: DataFrame) -> DataFrame:
     """Source files whose rows no committed load has read: ``source_file, rows, content``.
 

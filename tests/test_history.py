@@ -105,6 +105,21 @@ def test_later_runs_take_in_new_and_changed_files(spark, odd, tmp_path):
     assert spark.read.parquet(f"{root}/_log").count() == 2
 
 
+def test_only_new_files_of_the_table_are_read(spark, odd, tmp_path):
+    bars = prices.price_bars(spark, odd)
+    table, root = str(tmp_path / "price_bars.parquet"), str(tmp_path / "history")
+    half = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(2))
+    bars.where(half == 0).repartition(2).write.parquet(table)
+    prices.upsert_price_history(spark, str(tmp_path), root=root)
+    assert history.new_table_files(spark, root, spark.read.parquet(table)).count() == 0
+    bars.where(half == 1).coalesce(1).write.mode("append").parquet(table)
+    assert history.new_table_files(spark, root, spark.read.parquet(table)).count() == 1
+    for _ in range(2):
+        got = prices.upsert_price_history(spark, str(tmp_path), root=root)
+        assert _differs(got, prices.clean_price_series(spark, odd).select(*got.columns)) == 0
+    assert spark.read.parquet(f"{root}/_log").count() == 2
+
+
 def test_another_stream_adds_to_an_existing_history(spark, odd, tmp_path):
     bars = prices.price_bars(spark, odd)
     root = str(tmp_path / "history")
