@@ -26,10 +26,14 @@ FORMS, LEARNED = ("email", "ip", "card", "phone"), ("number", "name")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# Searches are several times faster for patterns that begin with a character than with a condition on
+# the one before it, so such conditions stand after the first character.
+_IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![\w+.,$#/-])\(?[0-9]{2,4}\)?(?:[\x20.-]{1,2}[0-9]{2,5}){1,4}(?![\w%/-])|(?<![\w+.,$#/-])[0-9]{7,12}(?![\w%/-])")
+_NUMBER = re.compile(
+    r"[(0-9](?<![\w+.,$#/-][(0-9])(?:(?:(?<=\()[0-9]{2,4}|(?<=[0-9])[0-9]{1,3})\)?(?:[\x20.-]{1,2}[0-9]{2,5}){1,4}|(?<=[0-9])[0-9]{6,11})(?![\w%/-])"
+)
 
 #: Frequent given names, without accents.
 GIVEN_NAMES = frozenset(
@@ -54,11 +58,14 @@ _UPPER = "[" + "".join(c for c in _LETTERS if c.isupper()) + "]"
 _LOWER = "[" + "".join(c for c in _LETTERS if c.islower()) + "\u0300-\u036f]"  # with combining accents
 _PART = rf"(?:{_UPPER}['’])?(?:{_UPPER}{_LOWER}++)++"
 _WORD = rf"{_PART}(?:-{_PART})*+"
-_INITIALS = rf"(?:{_UPPER}\.[\x20-]?)*{_UPPER}\."
+_INITIALS = rf"{_UPPER}\.(?:-?{_UPPER}\.)*+"  # those after a space count as further ones, so there is one way to read a row of them
 _PARTICLE = r"(?:von|vom|van|zu|zum|zur|der|den|de|del|della|des|di|da|do|dos|du|la|las|le|los|ten|ter|af|al|el|bin|ibn|y|e)\x20|d['’]"
-#: A given name or initials, further ones, particles and a family name.
+#: A given name or initials, further ones, particles and a family name. Initials without a name match as ``none``, all at once.
 _NAME = re.compile(
-    rf"(?<![\w'’-])(?:{_WORD}|{_INITIALS})(?:\x20(?:{_INITIALS}|(?:{'|'.join(sorted(GIVEN_NAMES))})(?!\w)))*\x20(?:{_PARTICLE}){{0,3}}{_WORD}(?!\w)"
+    rf"{_UPPER}(?<![\w'’-]{_UPPER})(?:"
+    rf"(?:(?:['’]{_UPPER})?{_LOWER}++(?:{_UPPER}{_LOWER}++)*+(?:-{_PART})*+|\.(?:-?{_UPPER}\.)*+)"
+    rf"(?:\x20(?:{_INITIALS}|(?:{'|'.join(sorted(GIVEN_NAMES))})(?!\w)))*\x20(?:{_PARTICLE}){{0,3}}{_WORD}(?!\w)"
+    rf"|(?P<none>\.(?:[\x20-]?{_UPPER}\.)*+))"
 )
 
 #: Labelers by their place in a vote; each says 1 (personal), 0 (nothing) or 2 (not personal).
@@ -113,6 +120,9 @@ def _names(text: str) -> Iterator[tuple[int, int]]:
     """Spans of capitalised words that have the form of a name, whoever's it is."""
     at = 0
     while m := _NAME.search(text, at):
+        if m["none"]:
+            at = m.end()
+            continue
         first, space, _ = m[0].partition(" ")
         second = m.start() + len(first) + len(space)
         # The first word may only open the sentence or address whoever is named after it.

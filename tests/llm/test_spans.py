@@ -10,6 +10,7 @@ import base64
 import random
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -139,6 +140,14 @@ def test_names_of_many_forms_are_candidates(name):
         assert [text[s:e] for kind, s, e, *_ in candidates(text) if kind == "name"] == [name]
 
 
+def test_long_rows_of_initials_take_no_longer_than_other_text():
+    began = time.process_time()
+    assert candidates("A. " * 24 + "x") == []
+    text = "A. B.-C. D.E. " * 20_000 + "Smith left"
+    assert [(s, text[e - 5 : e]) for _, s, e, *_ in candidates(text)] == [(0, "Smith")]
+    assert time.process_time() - began < 10
+
+
 def test_names_are_told_from_other_capitalised_words(spark):
     things = ["Die Regierung Baden liest Alte Zeitung", "Released under the Apache License", "Und Und Und Und", "Der Wald Weg ist lang"]
     texts = [f"{things[i % 4]} {i}" for i in range(400)] + [f"we met {n} there" for n in NAMES[:7]] * 5 + [f"please contact {n} there" for n in NAMES] * 3
