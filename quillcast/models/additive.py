@@ -277,14 +277,17 @@ def forecast_from_month_ends(series: DataFrame, keys: Sequence[str], horizon: in
         pdf = pdf.sort_values("ds")
         days, y = _days(pdf["ds"]), pdf["y"].to_numpy(dtype=float)
         months = pdf["ds"].to_numpy().astype("datetime64[M]")
-        found = []
+        origins, found = [], []
         for month in np.arange(months[0], months[-1] + 1):
             origin = (month + 1).astype("datetime64[D]") - 1
             end = float(origin.astype(int))
             seen, ahead = np.searchsorted(days, [end, end + horizon], "right")
             if seen < least_days or seen == ahead:
                 continue
-            yhat = am.predict_linear(am.fit(days[:seen], y[:seen]), days[seen:ahead])
+            origins.append((origin, end, seen, ahead))
+        models = am.fit_many({"days": days[:seen], "y": y[:seen]} for _, _, seen, _ in origins)
+        for (origin, end, seen, ahead), model in zip(origins, models):
+            yhat = am.predict_linear(model, days[seen:ahead])
             found.append(pd.DataFrame({"origin": origin.item(), "days_ahead": (days[seen:ahead] - end).astype(int), "y": y[seen:ahead], "yhat": yhat, "last": y[seen - 1]}))
         if not found:
             return pd.DataFrame(columns=schema.names)

@@ -19,6 +19,7 @@ Laplace sizes of the mean absolute fitted change, plus Gaussian noise.
 from __future__ import annotations
 
 import math
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -112,12 +113,6 @@ def _gram(a: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a.T @ a, a.T @ y
 
 
-def _ridge(gram: tuple[np.ndarray, np.ndarray], prec: np.ndarray, sigma2: float) -> np.ndarray:
-    ata, aty = gram
-    g = ata / sigma2 + np.diag(prec)
-    return np.linalg.solve(g + 1e-10 * np.eye(len(prec)), aty / sigma2)
-
-
 def _sigma_update(sse: float, n: int) -> float:
     """Mode of sigma given the residual sum of squares under its half-normal prior."""
     # Root of n s + s^2 / v = sse in s = sigma^2, from d/d sigma of n ln sigma + sse / (2 sigma^2) + sigma^2 / (2 v).
@@ -126,20 +121,85 @@ def _sigma_update(sse: float, n: int) -> float:
     return math.sqrt(max(s2, 1e-12))
 
 
+@dataclass
+class _Sparse:
+    """What the steps for coefficients with a Laplace prior need of one fit."""
+
+    gram: np.ndarray
+    target: np.ndarray
+    size: np.ndarray
+    start: np.ndarray
+    slope: np.ndarray  # of all other coefficients on these
+    iters: int
+
+
+def _reweighted_alone(fit: _Sparse) -> np.ndarray:
+    found, weighted = fit.start, fit.gram.copy()
+    plain = fit.gram.diagonal()
+    for _ in range(fit.iters if len(found) else 0):
+        weighted.flat[:: len(found) + 1] = plain + fit.size / np.maximum(np.abs(found), 1e-6)
+        new = np.linalg.solve(weighted, fit.target)
+        move, found = new - found, new
+        if np.abs(move).max() < 1e-9 and np.abs(fit.slope @ move).max(initial=0.0) < 1e-9:
+            break
+    return found
+
+
+def _reweighted(fits: list[_Sparse]) -> list[np.ndarray]:
+    """The sparse coefficients of several fits by IRLS, each until its own steps end.
+
+    One call solves a step of all fits, as calls cost more than the solving of such small systems.
+    """
+    if len(fits) == 1:
+        return [_reweighted_alone(fits[0])]
+    width = max(len(f.size) for f in fits)
+    if width == 0:
+        return [f.start for f in fits]
+    gram = np.tile(np.eye(width), (len(fits), 1, 1))
+    target, (size, found) = np.zeros((len(fits), width, 1)), np.zeros((2, len(fits), width))
+    limits = np.array([f.iters for f in fits])
+    for i, f in enumerate(fits):
+        k = len(f.size)
+        gram[i, :k, :k], target[i, :k, 0], size[i, :k], found[i, :k] = f.gram, f.target, f.size, f.start
+    active, now = np.arange(len(fits)), found.copy()
+    plain = gram.reshape(len(fits), -1)[:, :: width + 1].copy()
+    for step in range(1, limits.max() + 1):
+        gram.reshape(len(active), -1)[:, :: width + 1] = plain + size / np.maximum(np.abs(now), 1e-6)
+        new = np.linalg.solve(gram, target)
+        moves, now = new[:, :, 0] - now, new[:, :, 0]
+        ended = np.abs(moves).max(axis=1) < 1e-9
+        for j in np.flatnonzero(ended):
+            f = fits[active[j]]
+            ended[j] = np.abs(f.slope @ moves[j, : len(f.size)]).max(initial=0.0) < 1e-9
+        ended |= limits[active] <= step
+        if ended.any():
+            found[active[ended]] = now[ended]
+            active, gram, plain, target, size, now = (x[~ended] for x in (active, gram, plain, target, size, now))
+            if not len(active):
+                break
+    return [found[i, : len(f.size)] for i, f in enumerate(fits)]
+
+
 def _penalised(
     gram: tuple[np.ndarray, np.ndarray], prec: np.ndarray, l1: np.ndarray, sigma: float, theta: np.ndarray, iters: int = 30
-) -> np.ndarray:
+) -> Generator[_Sparse, np.ndarray, np.ndarray]:
     """Mode of a Gaussian likelihood with Gaussian (``prec``) and Laplace (``l1``) priors, by IRLS.
 
     ``gram`` is :func:`_gram` of the design matrix and target; the data enter only through it.
+    Weights change only for the coefficients with a Laplace prior. All others are a linear function
+    of those, so they are eliminated once, and :func:`_reweighted` answers for the former alone.
     """
-    for _ in range(iters):
-        w = prec + np.where(l1 > 0, l1 / np.maximum(np.abs(theta), 1e-6), 0.0)
-        new = _ridge(gram, w, sigma * sigma)
-        if np.max(np.abs(new - theta)) < 1e-9:
-            theta = new
-            break
-        theta = new
+    sparse = l1 > 0
+    rest = ~sparse
+    g = gram[0] / (sigma * sigma)
+    g.flat[:: len(prec) + 1] += prec + 1e-10
+    rhs = gram[1] / (sigma * sigma)
+    cross = g[np.ix_(sparse, rest)]
+    solved = np.linalg.solve(g[np.ix_(rest, rest)], np.column_stack([cross.T, rhs[rest]]))
+    slope, level = solved[:, :-1], solved[:, -1]
+    found = yield _Sparse(g[np.ix_(sparse, sparse)] - cross @ slope, rhs[sparse] - cross @ level, l1[sparse], theta[sparse], slope, iters)
+    theta = np.empty(len(prec))
+    theta[sparse], theta[rest] = found, level - slope @ found
     return theta
 
 
@@ -152,12 +212,51 @@ def _priors(n_cp: int, n_seas: int, n_hol: int) -> tuple[np.ndarray, np.ndarray]
     return prec, l1
 
 
+#: Fits that take their steps together, and the values that all but the last of them hold at most.
+TOGETHER, VALUES_TOGETHER = 16, 50_000
+
+
+def fit_many(series: Iterable[dict]) -> Iterator[AdditiveFit]:
+    """:func:`fit` for the arguments of each series, in their order and faster than one by one."""
+    waiting: list[dict] = []
+    for one in series:
+        waiting.append(one)
+        if len(waiting) == TOGETHER or sum(len(w["days"]) for w in waiting) > VALUES_TOGETHER:
+            yield from _fitted(waiting)
+            waiting = []
+    yield from _fitted(waiting)
+
+
+def _fitted(series: list[dict]) -> list[AdditiveFit]:
+    fits = [_steps(**s) for s in series]
+    done: list[AdditiveFit | None] = [None] * len(fits)
+    answers: dict[int, np.ndarray | None] = dict.fromkeys(range(len(fits)))
+    while answers:
+        asked = {}
+        for i, answer in answers.items():
+            try:
+                asked[i] = fits[i].send(answer)
+            except StopIteration as end:
+                done[i] = end.value
+        answers = dict(zip(asked, _reweighted(list(asked.values())))) if asked else {}
+    return done
+
+
 def fit(
     days: np.ndarray, y: np.ndarray, growth: str = "linear", cap: np.ndarray | None = None,
     floor: np.ndarray | None = None, holiday_x: np.ndarray | None = None, holiday_names: list[tuple[str, int]] | None = None,
     outer: int = 25,
 ) -> AdditiveFit:
     """Fits one series. ``days`` are days since the epoch; rows with missing ``y`` are ignored."""
+    return _fitted([dict(days=days, y=y, growth=growth, cap=cap, floor=floor, holiday_x=holiday_x, holiday_names=holiday_names, outer=outer)])[0]
+
+
+def _steps(
+    days: np.ndarray, y: np.ndarray, growth: str = "linear", cap: np.ndarray | None = None,
+    floor: np.ndarray | None = None, holiday_x: np.ndarray | None = None, holiday_names: list[tuple[str, int]] | None = None,
+    outer: int = 25,
+) -> Generator[_Sparse, np.ndarray, AdditiveFit]:
+    """The steps of :func:`fit`, which ask for the sparse coefficients in between."""
     days = np.asarray(days, dtype=float)
     y = np.asarray(y, dtype=float)
     keep = np.isfinite(y) & np.isfinite(days)
@@ -198,7 +297,7 @@ def fit(
         theta[:2] = np.polyfit(t, ys, 1) if n > 1 else [0.0, float(ys[0])]
         gram = _gram(a, ys)
         for _ in range(outer):
-            theta = _penalised(gram, prec, l1, sigma, theta)
+            theta = yield from _penalised(gram, prec, l1, sigma, theta)
             sse = float(np.sum((ys - a @ theta) ** 2))
             new_sigma = _sigma_update(sse, n)
             if abs(new_sigma - sigma) <= 1e-9 * sigma:
@@ -215,22 +314,24 @@ def fit(
         theta[0], theta[1] = k0, float(-icpt / k0)
 
         def model(th: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            k_, m_, dl = th[0], th[1], th[2: 2 + len(cps)]
-            z = k_ * (t - m_) + h @ dl
+            """Fitted values and the sigmoid part of them."""
+            z = th[0] * (t - th[1]) + h @ th[2: 2 + len(cps)]
             s = 1.0 / (1.0 + np.exp(-np.clip(z, -60, 60)))
-            f = caps * s + extra @ th[2 + len(cps):]
-            ds = caps * s * (1 - s)
-            jac = np.hstack([(ds * (t - m_))[:, None], (-ds * k_)[:, None], ds[:, None] * h, extra])
-            return f, jac
+            return caps * s + extra @ th[2 + len(cps):], s
+
+        jac = np.hstack([np.empty((n, 2 + len(cps))), extra])
 
         def objective(th: np.ndarray, sg: float) -> float:
             f, _ = model(th)
             return float(np.sum((ys - f) ** 2) / (2 * sg * sg) + 0.5 * np.sum(prec * th * th) + np.sum(l1 * np.abs(th)))
 
         for _ in range(outer * 2):
-            f, jac = model(theta)
+            f, s = model(theta)
+            ds = caps * s * (1 - s)
+            jac[:, 0], jac[:, 1] = ds * (t - theta[1]), -ds * theta[0]
+            np.multiply(ds[:, None], h, out=jac[:, 2: 2 + len(cps)])
             target = ys - f + jac @ theta
-            proposal = _penalised(_gram(jac, target), prec, l1, sigma, theta, iters=10)
+            proposal = yield from _penalised(_gram(jac, target), prec, l1, sigma, theta, iters=10)
             cur = objective(theta, sigma)
             alpha, new = 1.0, cur
             while alpha > 1e-4:

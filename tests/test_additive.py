@@ -200,3 +200,21 @@ def test_a_rising_line_is_forecast_better_than_by_its_last_value(spark):
     series = spark.createDataFrame(rows, "k string, ds timestamp_ntz, y double")
     far = additive.forecast_from_month_ends(series, ["k"]).where("days_ahead = 12").toPandas()
     assert (far["yhat"] - far["y"]).abs().mean() < (far["last"] - far["y"]).abs().mean()
+
+
+def test_fits_that_take_their_steps_together_equal_single_ones(monkeypatch):
+    draw = np.random.default_rng(5)
+    series_ = [{"days": np.arange(n, dtype=float), "y": 50 + np.cumsum(draw.normal(0, 1, n))} for n in (1, 3, 20, 60, 200, 400)]
+    upper = {"growth": "logistic", "cap": np.full(90, 200.0), "floor": np.zeros(90)}
+    series_.append({"days": np.arange(90, dtype=float), "y": 80 + np.cumsum(draw.normal(0, 1, 90)), **upper})
+    single = [am.fit(**s) for s in series_]
+    calls, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: calls.append(a.shape) or solve(a, b))
+    together = list(am.fit_many(series_))
+    n_together = len(calls)
+    for s in series_:
+        am.fit(**s)
+    assert n_together < 0.6 * (len(calls) - n_together)
+    for one, other in zip(single, together, strict=True):
+        assert (one.status, one.n, one.changepoints) == (other.status, other.n, other.changepoints)
+        np.testing.assert_allclose([one.k, one.m, one.sigma, *one.deltas, *one.betas], [other.k, other.m, other.sigma, *other.deltas, *other.betas], rtol=1e-5, atol=1e-7)
