@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
+from statistics import NormalDist
 
 import numpy as np
 
@@ -401,17 +402,75 @@ def simulate_bounds(
     for c0 in range(0, len(t), step):
         cols = slice(c0, c0 + step)
         tc = t[cols]
-        z = np.broadcast_to(base[cols], (draws, len(tc))).copy()
         ahead = np.flatnonzero(tc > 1.0)
+        z = np.tile(base[cols][ahead], (draws, 1))
         if len(owner) and len(ahead):
             for k0 in range(0, len(owner), 4096):
                 sl = slice(k0, k0 + 4096)
                 contrib = np.maximum(tc[ahead][None, :] - where[sl, None], 0.0) * size[sl, None]
-                np.add.at(z, (owner[sl][:, None], ahead[None, :]), contrib)
-        if growth == "linear":
-            trend = z * y_scale
-        else:
-            trend = floor[cols] + (cap[cols] - floor[cols]) / (1.0 + np.exp(-np.clip(z, -60, 60)))
-        paths = trend + seasonal[cols] + rng.normal(0.0, sigma, (draws, len(tc))) * y_scale
-        lower[cols], upper[cols] = np.quantile(paths, [lo_q, hi_q], axis=0)
+                np.add.at(z, owner[sl], contrib)
+
+        def level(z: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+            """Values without noise for trends ``z`` at some of the times."""
+            if growth == "linear":
+                return z * y_scale + seasonal[cols][at]
+            low, high = floor[cols][at], cap[cols][at]
+            return low + (high - low) / (1.0 + np.exp(-np.clip(z, -60, 60))) + seasonal[cols][at]
+
+        # Up to t = 1 all paths have the same trend, so the noise alone decides their order.
+        low, high, noise = _noise(rng, draws, len(tc), lo_q, 1.0 - hi_q, ahead)
+        known = level(base[cols], slice(None))
+        lower[cols] = _between(known + low * sigma * y_scale, lo_q * (draws - 1))
+        upper[cols] = _between(known + high * sigma * y_scale, (1.0 - hi_q) * (draws - 1))
+        if len(ahead):
+            paths = level(z, ahead) + noise * sigma * y_scale
+            lower[cols][ahead], upper[cols][ahead] = np.quantile(paths, [lo_q, hi_q], axis=0)
     return lower, upper
+
+
+def _between(pair: np.ndarray, place: float) -> np.ndarray:
+    """The value at ``place`` in an order of values, from the two around it."""
+    return pair[0] + (pair[1] - pair[0]) * (place - math.floor(place))
+
+
+def _noise(
+    rng: np.random.Generator, draws: int, count: int, low: float, high: float, whole: np.ndarray, far: bool = True,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of ``draws`` standard normal values in each column, the two around a share from below and from above.
+
+    Third come all values of the ``whole`` columns. Values are drawn a few rows at a time, and only those
+    ``far`` enough out to be among the ones sought are kept and sorted; should a column have too few, all are.
+    """
+    before = rng.bit_generator.state
+    places = [math.floor(q * (draws - 1)) for q in (low, high)]
+    cuts = []
+    for place in places:
+        share = (place + 2) / draws
+        share += 6.0 * math.sqrt(share / draws)
+        cuts.append(NormalDist().inv_cdf(share) if far and share < 0.5 else math.inf)
+    kept: tuple[list, list] = ([], [])
+    noise = np.empty((draws, len(whole)))
+    rows = np.empty((max(1, min(draws, 65_536 // max(count, 1))), count))
+    for start in range(0, draws, len(rows)):
+        some = rows[: draws - start]
+        rng.standard_normal(out=some)
+        noise[start : start + len(some)] = some[:, whole]
+        flat = some.ravel()
+        for found, outer in zip(kept, (flat < cuts[0], flat > -cuts[1])):
+            at = np.flatnonzero(outer)
+            found.append((at % count, flat[at]))
+    ends = []
+    for found, place, sign in zip(kept, places, (1.0, -1.0)):
+        column = np.concatenate([c for c, _ in found])
+        values = sign * np.concatenate([v for _, v in found])
+        sizes = np.bincount(column, minlength=count)
+        second = min(place + 1, draws - 1)
+        if sizes.min() <= second:
+            rng.bit_generator.state = before
+            return _noise(rng, draws, count, low, high, whole, far=False)
+        order = np.argsort(column.astype("uint16") if count < 65_536 else column, kind="stable")
+        table = np.full((count, sizes.max()), np.inf)
+        table[np.arange(table.shape[1]) < sizes[:, None]] = values[order]
+        table.sort(axis=1)
+        ends.append(sign * table[:, [place, second]].T)
+    return ends[0], ends[1], noise

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -218,3 +219,26 @@ def test_fits_that_take_their_steps_together_equal_single_ones(monkeypatch):
     for one, other in zip(single, together, strict=True):
         assert (one.status, one.n, one.changepoints) == (other.status, other.n, other.changepoints)
         np.testing.assert_allclose([one.k, one.m, one.sigma, *one.deltas, *one.betas], [other.k, other.m, other.sigma, *other.deltas, *other.betas], rtol=1e-5, atol=1e-7)
+
+
+@pytest.mark.parametrize("low, high", [(0.025, 0.025), (0.0, 0.0), (0.25, 0.1)])
+def test_outer_noise_is_that_of_all_draws(low, high):
+    draws, count = 400, 700
+    below, above, some = am._noise(np.random.default_rng(3), draws, count, low, high, np.array([5, 699]))
+    values = np.random.default_rng(3).standard_normal((draws, count))
+    order = np.sort(values, axis=0)
+    first, last = int(low * (draws - 1)), draws - 1 - int(high * (draws - 1))
+    assert np.array_equal(below, order[[first, first + 1]])
+    assert np.array_equal(above, order[[last, last - 1]])
+    assert np.array_equal(some, values[:, [5, 699]])
+
+
+def test_bounds_need_no_table_of_all_draws():
+    days = np.linspace(0.0, 1.0, 2000)
+    none = np.zeros(0)
+    tracemalloc.start()
+    lower, upper = am.simulate_bounds(days, "linear", 1.0, 0.0, none, none, 0.1, 2.0, np.zeros(2000), None, None, 0.95, 1000, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * 1000 * 2000  # bytes of the table
+    assert np.mean(upper - lower) == pytest.approx(2 * 1.96 * 0.1 * 2.0, rel=0.02)
