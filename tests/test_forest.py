@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quillcast.models import forest
+from quillcast.models import deep_forest, forest
 from quillcast.plans import specimens
 
 
@@ -72,3 +73,28 @@ def test_forest_depths_compared_on_unseen_rows(spark, sf01):
     assert out.loc["none", "train_accuracy"] >= 0.9
     assert out["chosen"].sum() == 1
     assert out.index[out["chosen"]][0] == out["dev_accuracy"].idxmax()
+
+
+def test_trees_grow_until_classes_are_apart():
+    # Made up: classes alternate along the one feature.
+    bins = np.repeat(np.arange(32, dtype="uint8"), 40)[:, None]
+    label = (np.arange(32) % 2).repeat(40)
+    tree = deep_forest.grow(bins, label, 2, math.inf, np.random.default_rng(1))
+    ends = deep_forest.follow(bins, tree["feature"], tree["cut"], tree["left"])
+    assert (tree["share"].reshape(-1, 2)[ends].argmax(axis=1) == label).all()
+    stump = deep_forest.grow(bins, label, 2, 1, np.random.default_rng(1))
+    assert len(stump["feature"]) == 3 and stump["left"].tolist() == [1, -1, -1]
+
+
+def test_leaves_grow_on_in_tasks_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deep_forest, "ROWS_A_TASK", 100)
+    rows = [(i, float(i % 20), float(i // 20), (i % 20 // 3 + i // 20 // 3) % 3) for i in range(400)]
+    df = forest.assemble(spark.createDataFrame(rows, "id int, a double, b double, label int"), ["a", "b"], keep=["id"])
+    model = deep_forest.fit(df, str(tmp_path / "forest"), trees=20, seed=1)
+    assert max(tree.depth for tree in model.top.trees) <= 2
+    assert model.branches.count() > 20
+    found = df.join(deep_forest.predict(model, df, "id"), "id")
+    assert found.count() == 400
+    assert found.where("label = prediction").count() >= 390
+    again = deep_forest.load(spark, deep_forest.save(model, str(tmp_path / "copy")))
+    assert deep_forest.predict(again, df, "id").exceptAll(deep_forest.predict(model, df, "id")).count() == 0
