@@ -1,13 +1,13 @@
 """Additive trend-seasonality forecasts over many series.
 
-* :func:`fit_additive` fits every series inside ``groupBy(keys).applyInPandas`` with the NumPy
-  kernels of :mod:`quillcast.models.additive_math` and returns a **model table**, one row per
-  series holding its trend parameters, Fourier terms and holiday terms.
+* :func:`fit_additive` fits the series of each task, several at a time, with the NumPy kernels of
+  :mod:`quillcast.models.additive_math` and returns a **model table**, one row per series holding
+  its trend parameters, Fourier terms and holiday terms.
 * :func:`predict` evaluates the model table at any timestamps with built-in expressions only
   (``zip_with``, ``aggregate``, ``sin``, ``cos``), so point forecasts and components stay in
   the JVM and scale with the requested rows.
-* :func:`forecast` adds simulated interval bounds, one grouped pandas call per series, seeded
-  by the series key so reruns agree.
+* :func:`forecast` evaluates each model once for all its timestamps and adds simulated interval
+  bounds, one grouped pandas call per series, seeded by the series key so reruns agree.
 
 A series' largest task input is its own history, one row per timestamp. Series are spread
 over tasks by key before fitting, because the cost is CPU per series, not bytes.
@@ -18,7 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import zlib
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,21 @@ def _with_events(data: DataFrame, calendar: DataFrame) -> DataFrame:
     return data.join(by_day, F.col("ds").cast("date") == F.col("day"), "left").drop("day")
 
 
+def each_series(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of one series after the other, from batches in which series follow each other."""
+    parts: list[pd.DataFrame] = []
+    for batch in batches:
+        for _, rows in batch.groupby(keys, sort=False, dropna=False):
+            if parts:
+                before, now = parts[-1][keys].iloc[-1], rows[keys].iloc[0]
+                if not ((before == now) | (before.isna() & now.isna())).all():
+                    yield pd.concat(parts, ignore_index=True)
+                    parts = []
+            parts.append(rows)
+    if parts:
+        yield pd.concat(parts, ignore_index=True)
+
+
 def model_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
     return StructType(
         [df.schema[k] for k in keys]
@@ -80,6 +96,10 @@ def model_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
     )
 
 
+#: Model rows that a fitting task hands over at once.
+MODELS_AT_ONCE = 100
+
+
 def fit_additive(
     series: DataFrame, keys: Sequence[str], growth: str = "linear", calendar: DataFrame | None = None,
 ) -> DataFrame:
@@ -99,10 +119,9 @@ def fit_additive(
         data = _with_events(data, calendar)
     schema = model_schema(series, keys)
 
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        keyvals = {k: pdf[k].iloc[0] for k in keys}
+    def prepared(pdf: pd.DataFrame) -> tuple[dict, dict]:
+        """What the fit of a series needs, and what its model row holds besides."""
         pdf = pdf.sort_values("ds", kind="stable")
-        days = _days(pdf["ds"])
         y = pdf["y"].to_numpy(dtype=float)
         valid = np.isfinite(y)
         hx, cal = None, {}
@@ -115,24 +134,44 @@ def fit_additive(
         names = sorted(key for key, col in columns.items() if np.any(col[valid] > 0))
         if names:
             hx = np.column_stack([columns[key] for key in names])
-        cap = pdf["cap"].to_numpy(dtype=float) if growth == "logistic" else None
-        floor = pdf["floor"].to_numpy(dtype=float) if growth == "logistic" else None
-        f = am.fit(days, y, growth, cap, floor, hx, names)
+        bounds = {c: pdf[c].to_numpy(dtype=float) for c in ("cap", "floor") if growth == "logistic"}
         hist = pdf.loc[valid, "ds"]
         row = {
-            **keyvals, "status": f.status, "growth": growth, "n": int(f.n), "d0": f.d0, "span": f.span,
-            "y_scale": f.y_scale, "trend_k": f.k, "trend_m": f.m, "changepoints": f.changepoints, "deltas": f.deltas,
-            "sigma": f.sigma,
-            "term_component": [t.component for t in f.terms], "term_period": [t.period for t in f.terms],
-            "term_harmonic": [t.harmonic for t in f.terms], "term_fn": [t.fn for t in f.terms], "term_beta": f.betas,
-            "holiday_name": [h for h, _ in f.holidays], "holiday_offset": [o for _, o in f.holidays],
-            "holiday_beta": f.holiday_betas, "holiday_days": [sorted(cal[h]) for h in f.holidays],
+            **{k: pdf[k].iloc[0] for k in keys}, "growth": growth, "holiday_days": [sorted(cal[h]) for h in names],
             "first_ds": hist.min() if len(hist) else None, "last_ds": hist.max() if len(hist) else None,
         }
-        return pd.DataFrame([row])
+        return {"days": _days(pdf["ds"]), "y": y, "growth": growth, **bounds, "holiday_x": hx, "holiday_names": names}, row
+
+    def fit_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: deque[dict] = deque()
+
+        def arguments() -> Iterator[dict]:
+            for pdf in each_series(batches, keys):
+                needed, row = prepared(pdf)
+                waiting.append(row)
+                yield needed
+
+        rows = []
+        for f in am.fit_many(arguments()):
+            rows.append({
+                **waiting.popleft(), "status": f.status, "n": int(f.n), "d0": f.d0, "span": f.span,
+                "y_scale": f.y_scale, "trend_k": f.k, "trend_m": f.m, "changepoints": f.changepoints, "deltas": f.deltas,
+                "sigma": f.sigma,
+                "term_component": [t.component for t in f.terms], "term_period": [t.period for t in f.terms],
+                "term_harmonic": [t.harmonic for t in f.terms], "term_fn": [t.fn for t in f.terms], "term_beta": f.betas,
+                "holiday_name": [h for h, _ in f.holidays], "holiday_offset": [o for _, o in f.holidays],
+                "holiday_beta": f.holiday_betas,
+            })
+            # A series too short for a model has no holiday terms either.
+            rows[-1]["holiday_days"] = rows[-1]["holiday_days"][: len(f.holidays)]
+            if len(rows) == MODELS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=schema.names)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=schema.names)
 
     n = max(int(series.sparkSession.sparkContext.defaultParallelism), 1)
-    return data.repartition(n, *keys).groupBy(*keys).applyInPandas(fit_group, schema)
+    return data.repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(fit_task, schema)
 
 
 def _sum(arr: Column) -> Column:
@@ -218,6 +257,34 @@ def predict(models: DataFrame, frame: DataFrame, keys: Sequence[str]) -> DataFra
     return _predicted(models, frame, list(keys)).select(*_output_columns(frame))
 
 
+def _evaluated(model: pd.Series, days: np.ndarray, cap: np.ndarray | None, floor: np.ndarray | None) -> dict[str, np.ndarray | float]:
+    """The columns that :func:`predict` adds, for one model at many timestamps."""
+    changes = (np.asarray(model[c], dtype=float) for c in ("changepoints", "deltas"))
+    trend = am.trend_scaled((days - model["d0"]) / model["span"], model["growth"], model["trend_k"], model["trend_m"], *changes)
+    if model["growth"] == "linear":
+        trend = trend * model["y_scale"]
+    else:
+        with np.errstate(over="ignore"):
+            trend = np.full(len(days), np.nan) if cap is None else floor + (cap - floor) / (1.0 + np.exp(-trend))
+    terms = [am.Term(*term) for term in zip(*(model[f"term_{part}"] for part in ("component", "period", "harmonic", "fn")))]
+    values = am.fourier(days, terms) * np.asarray(model["term_beta"], dtype=float) * model["y_scale"]
+    out: dict[str, np.ndarray | float] = {"trend": trend}
+    for component in COMPONENTS:
+        own = [i for i, term in enumerate(terms) if term.component == component]
+        out[component] = values[:, own].sum(axis=1) if own else np.nan
+    out["holidays"] = np.nan
+    if len(model["holiday_beta"]):
+        covered = np.concatenate([np.array(list(d), dtype="datetime64[D]") for d in model["holiday_days"]]).astype(int)
+        effects = np.repeat(np.asarray(model["holiday_beta"], dtype=float), [len(d) for d in model["holiday_days"]])
+        dates, place = np.unique(np.floor(days), return_inverse=True)
+        at = np.minimum(np.searchsorted(dates, covered), len(dates) - 1)
+        known = dates[at] == covered
+        out["holidays"] = np.bincount(at[known], effects[known], len(dates))[place] * model["y_scale"]
+    out["additive_terms"] = sum(np.nan_to_num(out[c]) for c in (*COMPONENTS, "holidays")) + np.zeros(len(days))
+    out["yhat"] = trend + out["additive_terms"]
+    return out
+
+
 def forecast(
     models: DataFrame, frame: DataFrame, keys: Sequence[str], ci: float = 0.95, draws: int = 1000, seed: int = 0,
 ) -> DataFrame:
@@ -228,35 +295,30 @@ def forecast(
     """
     keys = list(keys)
     ship_package(models.sparkSession)
-    staged = _predicted(models, frame, keys)
-    out_cols = _output_columns(frame)
-    schema = StructType(
-        [staged.schema[c] for c in out_cols] + [StructField("yhat_lower", DoubleType()), StructField("yhat_upper", DoubleType())]
-    )
-    has_bounds = "cap" in frame.columns
+    numbers = ["trend", *COMPONENTS, "holidays", "additive_terms", "yhat", "yhat_lower", "yhat_upper"]
+    schema = StructType([*frame.schema.fields, *[StructField(c, DoubleType()) for c in numbers]])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame, usable: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or usable.empty:
+            return pd.DataFrame(columns=schema.names)
         pdf = pdf.sort_values("ds", kind="stable").reset_index(drop=True)
-        first = pdf.iloc[0]
-        key_text = "\x1f".join(str(first[k]) for k in keys)
-        t = (_days(pdf["ds"]) - float(first["d0"])) / float(first["span"])
-        cap = pdf["cap"].to_numpy(dtype=float) if has_bounds else None
-        floor = pdf["floor"].to_numpy(dtype=float) if has_bounds else None
-        lo, hi = am.simulate_bounds(
-            t, first["growth"], float(first["trend_k"]), float(first["trend_m"]), np.asarray(first["changepoints"], dtype=float),
-            np.asarray(first["deltas"], dtype=float), float(first["sigma"]), float(first["y_scale"]),
-            pdf["additive_terms"].to_numpy(dtype=float), cap, floor, ci, draws, zlib.crc32(key_text.encode()) + seed,
+        model = usable.iloc[0]
+        key_text = "\x1f".join(str(pdf[k].iloc[0]) for k in keys)
+        cap, floor = (pdf[c].to_numpy(dtype=float) if "cap" in pdf else None for c in ("cap", "floor"))
+        days = _days(pdf["ds"])
+        out = pdf.assign(**_evaluated(model, days, cap, floor))
+        out["yhat_lower"], out["yhat_upper"] = am.simulate_bounds(
+            (days - model["d0"]) / model["span"], model["growth"], model["trend_k"], model["trend_m"],
+            np.asarray(model["changepoints"], dtype=float), np.asarray(model["deltas"], dtype=float), model["sigma"], model["y_scale"],
+            out["additive_terms"].to_numpy(dtype=float), cap, floor, ci, draws, zlib.crc32(key_text.encode()) + seed,
         )
-        out = pdf[out_cols].copy()
-        out["yhat_lower"] = lo
-        out["yhat_upper"] = hi
-        return out
+        return out[schema.names]
 
     n = max(int(models.sparkSession.sparkContext.defaultParallelism), 1)
-    # Only the columns the simulation reads go to Python; the model's term and holiday lists stay behind.
-    needed = ["d0", "span", "growth", "trend_k", "trend_m", "changepoints", "deltas", "sigma", "y_scale", "additive_terms"]
-    staged = staged.select(*dict.fromkeys([*keys, *out_cols, *needed]))
-    return staged.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
+    # A null key names no series.
+    usable = models.where(F.col("status") == "ok").dropna(subset=keys).drop("n", "first_ds", "last_ds", "status", "holiday_name", "holiday_offset")
+    wanted = frame.repartition(n, *keys).groupBy(*keys)
+    return wanted.cogroup(usable.repartition(n, *keys).groupBy(*keys)).applyInPandas(run, schema)
 
 
 def forecast_from_month_ends(series: DataFrame, keys: Sequence[str], horizon: int = 12, least_days: int = 36) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +243,22 @@ def test_bounds_need_no_table_of_all_draws():
     tracemalloc.stop()
     assert peak < 8 * 1000 * 2000  # bytes of the table
     assert np.mean(upper - lower) == pytest.approx(2 * 1.96 * 0.1 * 2.0, rel=0.02)
+
+
+def test_series_are_put_together_from_batches():
+    rows = pd.DataFrame({"venue": ["a"] * 5 + [None] * 3 + ["b"], "symbol": ["x"] * 3 + ["y"] * 6, "n": range(9)})
+    for size in (1, 2, 4, 9):
+        batches = (rows[i : i + size] for i in range(0, len(rows), size))
+        found = [part["n"].tolist() for part in additive.each_series(batches, ["venue", "symbol"])]
+        assert found == [[0, 1, 2], [3, 4], [5, 6, 7], [8]]
+
+
+def test_forecast_and_predict_agree(spark):
+    days = pd.date_range("2024-01-01", periods=30).to_pydatetime()
+    rows = [(key, day, float(i + key)) for key in range(3) for i, day in enumerate(days)]
+    df = spark.createDataFrame(rows, "key int, ds timestamp_ntz, y double")
+    models = additive.fit_additive(df, ["key"])
+    forecast = additive.forecast(models, df.select("key", "ds"), ["key"])
+    plain = additive.predict(models, df.select("key", "ds"), ["key"])
+    both = forecast.join(plain.select("key", "ds", F.col("yhat").alias("plain")), ["key", "ds"])
+    assert both.where("abs(yhat - plain) < 1e-9 and yhat_lower <= yhat and yhat <= yhat_upper").count() == 90
