@@ -1,18 +1,26 @@
 """Distribution summaries of a value per series: histogram, Gaussian density and box plot.
 
-All three join small per-series statistics back to the values and aggregate with built-in
-expressions, so they stay inside whole-stage code generation and scale with the number of
-series. The density grid is produced by ``explode`` of a fixed-length sequence per value and
-summed with map-side partial aggregation, so its cost is linear in the values.
+All three join small per-series statistics back to the values. Histogram and box plot aggregate
+with built-in expressions. For the density, each task adds up the curves of its own values in NumPy
+and hands over one curve per series, so no row is made for a value and point, and no task needs
+all values of a series.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from quillcast.session import ship_package
+
+#: Values whose curves are computed at once.
+CURVES_AT_ONCE = 512
 
 
 def _stats(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -50,6 +58,15 @@ def histogram(values: DataFrame, keys: Sequence[str], value: str = "r", bins: in
     )
 
 
+def _curve_sum(v: np.ndarray, x: np.ndarray, width: float) -> np.ndarray:
+    """``exp(-z^2 / 2)`` at each point of ``x``, summed over the values, with ``z = (x - v) / width``."""
+    total = np.zeros(len(x))
+    for start in range(0, len(v), CURVES_AT_ONCE):
+        z = (x - v[start : start + CURVES_AT_ONCE, None]) / width
+        total += np.exp(z * z / -2.0).sum(axis=0)
+    return total
+
+
 def kde(values: DataFrame, keys: Sequence[str], value: str = "r", points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian density on ``points`` evenly spaced points from min to max, ends included.
 
@@ -63,16 +80,27 @@ def kde(values: DataFrame, keys: Sequence[str], value: str = "r", points: int =
         *keys, "_n", "_lo", "_hi", (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_bw")
     )
     step = (F.col("_hi") - F.col("_lo")) / F.lit(float(npts - 1))
-    joined = values.where(F.col(value).isNotNull()).join(stats, list(keys), "inner")
-    exploded = joined.select(
-        *keys, F.col(value).alias("_v"), "_lo", "_bw", step.alias("_step"),
-        F.explode(F.sequence(F.lit(1), F.lit(npts))).alias("point"),
-    )
-    x = F.col("_lo") + (F.col("point") - 1) * F.col("_step")
-    z = (x - F.col("_v")) / F.col("_bw")
-    sums = exploded.groupBy(*keys, "point").agg(F.sum(F.exp(-z * z / 2)).alias("_k"))
+    keys = list(keys)
+    joined = values.where(F.col(value).isNotNull()).join(stats, keys, "inner")
+    rows = joined.select(*keys, F.col(value).cast("double").alias("_v"), "_lo", "_bw", step.alias("_step"))
+    schema = StructType([*[rows.schema[k] for k in keys], StructField("_curve", ArrayType(DoubleType()))])
+
+    def curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for _, part in batch.groupby(keys, sort=False, dropna=False):
+                first = part.iloc[0]
+                x = first["_lo"] + np.arange(npts) * first["_step"]
+                found.append([*first[keys], _curve_sum(part["_v"].to_numpy(), x, first["_bw"])])
+            yield pd.DataFrame(found, columns=schema.names)
+
+    ship_package(values.sparkSession)
+    # Sorted, a series is in few batches of a task.
+    parts = rows.sortWithinPartitions(*keys).mapInPandas(curves, schema)
+    placed = parts.select(*keys, F.posexplode("_curve").alias("_at", "_part"))
+    sums = placed.groupBy(*keys, (F.col("_at") + 1).alias("point")).agg(F.sum("_part").alias("_k"))
     norm = F.lit(math.sqrt(2 * math.pi))
-    out = sums.join(stats, list(keys), "inner")
+    out = sums.join(stats, keys, "inner")
     x_out = F.col("_lo") + (F.col("point") - 1) * ((F.col("_hi") - F.col("_lo")) / F.lit(float(npts - 1)))
     density = F.col("_k") / F.col("_n") / (F.col("_bw") * norm)
     return out.select(

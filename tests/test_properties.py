@@ -76,3 +76,23 @@ def test_histogram_matches_numpy(spark):
     got = distribution.histogram(df, ["k"], "r", 50).orderBy("bin").toPandas()
     counts, _ = np.histogram(values, bins=50)
     assert list(got["count"]) == list(counts)
+
+
+def test_density_adds_up_curves_and_not_rows(spark):
+    draw = np.random.default_rng(8)
+    values = {key: draw.normal(size=n) for key, n in (("a", 3000), ("b", 700), ("few", 2))}
+    rows = [(key, float(v)) for key, vs in values.items() for v in vs] + [("one", 1.0), ("a", None), (None, 2.0)]
+    table = spark.createDataFrame(rows, "k string, r double").repartition(4)
+    found = distribution.kde(table, ["k"], points=40)
+    # A row for each value and point would make the work many times the table.
+    assert "Generate explode(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    found = found.toPandas()
+    assert set(found["k"]) == set(values)
+    for key, part in found.groupby("k"):
+        part, v = part.sort_values("point"), values[key]
+        width = np.std(v, ddof=1) * len(v) ** -0.2
+        x = np.linspace(v.min(), v.max(), 40)
+        want = np.exp(-(((x[:, None] - v) / width) ** 2) / 2).sum(axis=1) / (len(v) * width * np.sqrt(2 * np.pi))
+        assert list(part["point"]) == list(range(1, 41))
+        np.testing.assert_allclose(part["x"], x, atol=1e-12)
+        np.testing.assert_allclose(part["density"], want, rtol=1e-9)
