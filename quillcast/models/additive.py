@@ -42,7 +42,8 @@ def epoch_days(ds: Column) -> Column:
 
 
 def _days(series: pd.Series) -> np.ndarray:
-    return ((pd.to_datetime(series) - pd.Timestamp(EPOCH)) / pd.Timedelta(days=1)).to_numpy(dtype=float)
+    times = series if series.dtype.kind == "M" else pd.to_datetime(series)
+    return ((times - pd.Timestamp(EPOCH)) / pd.Timedelta(days=1)).to_numpy(dtype=float)
 
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
@@ -296,7 +297,7 @@ def forecast(
     keys = list(keys)
     ship_package(models.sparkSession)
     numbers = ["trend", *COMPONENTS, "holidays", "additive_terms", "yhat", "yhat_lower", "yhat_upper"]
-    schema = StructType([*frame.schema.fields, *[StructField(c, DoubleType()) for c in numbers]])
+    schema, frame_columns = StructType([*frame.schema.fields, *[StructField(c, DoubleType()) for c in numbers]]), frame.columns
 
     def run(pdf: pd.DataFrame, usable: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty or usable.empty:
@@ -306,13 +307,13 @@ def forecast(
         key_text = "\x1f".join(str(pdf[k].iloc[0]) for k in keys)
         cap, floor = (pdf[c].to_numpy(dtype=float) if "cap" in pdf else None for c in ("cap", "floor"))
         days = _days(pdf["ds"])
-        out = pdf.assign(**_evaluated(model, days, cap, floor))
-        out["yhat_lower"], out["yhat_upper"] = am.simulate_bounds(
+        found = _evaluated(model, days, cap, floor)
+        found["yhat_lower"], found["yhat_upper"] = am.simulate_bounds(
             (days - model["d0"]) / model["span"], model["growth"], model["trend_k"], model["trend_m"],
             np.asarray(model["changepoints"], dtype=float), np.asarray(model["deltas"], dtype=float), model["sigma"], model["y_scale"],
-            out["additive_terms"].to_numpy(dtype=float), cap, floor, ci, draws, zlib.crc32(key_text.encode()) + seed,
+            found["additive_terms"], cap, floor, ci, draws, zlib.crc32(key_text.encode()) + seed,
         )
-        return out[schema.names]
+        return pd.DataFrame({**{c: pdf[c] for c in frame_columns}, **found}, columns=schema.names)
 
     n = max(int(models.sparkSession.sparkContext.defaultParallelism), 1)
     # A null key names no series.

@@ -190,15 +190,14 @@ def _penalised(
     Weights change only for the coefficients with a Laplace prior. All others are a linear function
     of those, so they are eliminated once, and :func:`_reweighted` answers for the former alone.
     """
-    sparse = l1 > 0
-    rest = ~sparse
+    sparse, rest = np.flatnonzero(l1 > 0), np.flatnonzero(l1 <= 0)
     g = gram[0] / (sigma * sigma)
     g.flat[:: len(prec) + 1] += prec + 1e-10
     rhs = gram[1] / (sigma * sigma)
-    cross = g[np.ix_(sparse, rest)]
-    solved = np.linalg.solve(g[np.ix_(rest, rest)], np.column_stack([cross.T, rhs[rest]]))
+    cross = g[sparse[:, None], rest]
+    solved = np.linalg.solve(g[rest[:, None], rest], np.column_stack([cross.T, rhs[rest]]))
     slope, level = solved[:, :-1], solved[:, -1]
-    found = yield _Sparse(g[np.ix_(sparse, sparse)] - cross @ slope, rhs[sparse] - cross @ level, l1[sparse], theta[sparse], slope, iters)
+    found = yield _Sparse(g[sparse[:, None], sparse] - cross @ slope, rhs[sparse] - cross @ level, l1[sparse], theta[sparse], slope, iters)
     theta = np.empty(len(prec))
     theta[sparse], theta[rest] = found, level - slope @ found
     return theta
@@ -312,38 +311,39 @@ def _steps(
         slope, icpt = np.polyfit(t, np.log(r / (1 - r)), 1)
         k0 = float(slope) if abs(slope) > 1e-6 else 1e-6
         theta = np.zeros(2 + len(cps) + extra.shape[1])
+        # A row for each coefficient: all days of one are next to each other.
+        h, extra = np.ascontiguousarray(h.T), np.ascontiguousarray(extra.T)
         theta[0], theta[1] = k0, float(-icpt / k0)
 
-        def model(th: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Fitted values and the sigmoid part of them."""
-            z = th[0] * (t - th[1]) + h @ th[2: 2 + len(cps)]
-            s = 1.0 / (1.0 + np.exp(-np.clip(z, -60, 60)))
-            return caps * s + extra @ th[2 + len(cps):], s
-
-        jac = np.hstack([np.empty((n, 2 + len(cps))), extra])
-
-        def objective(th: np.ndarray, sg: float) -> float:
-            f, _ = model(th)
-            return float(np.sum((ys - f) ** 2) / (2 * sg * sg) + 0.5 * np.sum(prec * th * th) + np.sum(l1 * np.abs(th)))
-
+        def reached(th: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float, float]:
+            """Fitted values, the sigmoid part of them, their squared error, and both penalties."""
+            z = th[2: 2 + len(cps)] @ h
+            z += th[0] * (t - th[1])
+            np.minimum(np.maximum(z, -60, out=z), 60, out=z)
+            s = 1.0 / (1.0 + np.exp(-z))
+            f = caps * s + th[2 + len(cps):] @ extra
+            off = ys - f
+            return f, s, float((off * off).sum()), 0.5 * float((prec * th * th).sum()), float((l1 * np.abs(th)).sum())
+
+        jac = np.vstack([np.empty((2 + len(cps), n)), extra])
+        f, s, sse, ridge, lasso = reached(theta)
         for _ in range(outer * 2):
-            f, s = model(theta)
             ds = caps * s * (1 - s)
-            jac[:, 0], jac[:, 1] = ds * (t - theta[1]), -ds * theta[0]
-            np.multiply(ds[:, None], h, out=jac[:, 2: 2 + len(cps)])
-            target = ys - f + jac @ theta
-            proposal = yield from _penalised(_gram(jac, target), prec, l1, sigma, theta, iters=10)
-            cur = objective(theta, sigma)
-            alpha, new = 1.0, cur
+            jac[0], jac[1] = ds * (t - theta[1]), -ds * theta[0]
+            np.multiply(ds, h, out=jac[2: 2 + len(cps)])
+            target = ys - f + theta @ jac
+            proposal = yield from _penalised(_gram(jac.T, target), prec, l1, sigma, theta, iters=10)
+            cur = sse / (2 * sigma * sigma) + ridge + lasso
+            alpha, new, start = 1.0, cur, theta
             while alpha > 1e-4:
-                cand = theta + alpha * (proposal - theta)
-                new = objective(cand, sigma)
+                cand = start + alpha * (proposal - start)
+                there = reached(cand)
+                new = there[2] / (2 * sigma * sigma) + there[3] + there[4]
                 if new <= cur:
-                    theta = cand
+                    theta, (f, s, sse, ridge, lasso) = cand, there
                     break
                 alpha /= 2.0
-            f, _ = model(theta)
-            new_sigma = _sigma_update(float(np.sum((ys - f) ** 2)), n)
+            new_sigma = _sigma_update(sse, n)
             settled = cur - new <= 1e-10 * abs(cur) and abs(new_sigma - sigma) <= 1e-9 * sigma
             sigma = new_sigma
             if settled:

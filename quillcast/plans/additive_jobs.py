@@ -38,11 +38,11 @@ def logistic_forecast(history: DataFrame, keys: list[str], periods: int, ci: flo
     """
     models = additive.fit_additive(history, keys, "logistic")
     hist = history.where(F.col("y").isNotNull() & F.col("cap").isNotNull() & F.col("floor").isNotNull())
-    frame = series.future_frame(hist, keys, periods)
     day_bounds = hist.select(*keys, "ds", "cap", "floor")
     last = bounds.carry_last_bounds(day_bounds, keys).drop("last_ds")
-    past = frame.where("is_history").join(day_bounds, [*keys, "ds"], "inner")
-    ahead = frame.where(~F.col("is_history")).join(last, keys, "inner")
+    # A null key names no series.
+    past = day_bounds.dropna(subset=[*keys, "ds"]).select(*keys, "ds", F.lit(True).alias("is_history"), "cap", "floor")
+    ahead = series.future_frame(hist, keys, periods).where(~F.col("is_history")).join(last, keys, "inner")
     return models, additive.forecast(models, past.unionByName(ahead), keys, ci=ci)
 
 

@@ -262,3 +262,14 @@ def test_forecast_and_predict_agree(spark):
     plain = additive.predict(models, df.select("key", "ds"), ["key"])
     both = forecast.join(plain.select("key", "ds", F.col("yhat").alias("plain")), ["key", "ds"])
     assert both.where("abs(yhat - plain) < 1e-9 and yhat_lower <= yhat and yhat <= yhat_upper").count() == 90
+
+
+def test_saturating_fits_evaluate_coefficients_once(monkeypatch):
+    days = np.arange(300.0)
+    y = 10 + 80 / (1 + np.exp(-(days - 150) / 30)) + np.random.default_rng(2).normal(0, 1, 300)
+    curves, steps, exp, gram = [], [], np.exp, am._gram
+    monkeypatch.setattr(np, "exp", lambda *a, **k: curves.append(1) or exp(*a, **k))
+    monkeypatch.setattr(am, "_gram", lambda *a: steps.append(1) or gram(*a))
+    fit = am.fit(days, y, "logistic", np.full(300, 95.0), np.full(300, 5.0))
+    assert fit.status == "ok" and len(steps) > 3
+    assert len(curves) < 3 * len(steps)
