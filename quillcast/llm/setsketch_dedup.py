op12_setsketch_near_dedup: hash words directly and sketch in small blocks

Symptom: sketching the texts takes most of the CPU time of near-duplicate grouping, and each Python worker holds up to 500,000 words in memory.
Evidence: over 0.51 GB of documents the sketching stage takes 135 task seconds, the next largest 8; looking a word up in the kept hashes costs more than hashing it again, and np.unique costs several times a plain sort.
Fix: hash every word directly, sort the hashes to drop repeats, and work out registers in blocks that fit a core's cache. Sketches are bit for bit the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 751 -> 553 s, shuffle 0.70 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.55 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4200 -> 2568 s, shuffle 9.35 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 15.73 -> 15.47 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 620 -> 680 s, shuffle 0.75 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.64 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -41,21 +41,11 @@ SHORT_HASHES = 1 << 22
 _LINKS = "a binary, b binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, bits without a pattern
 _HALF = np.uint64(32)
-_FACTORS = np.array([xxh64_intdigest(b"factor", i) | 1 for i in range(REGISTERS)], np.uint64)
-_OFFSETS = np.array([xxh64_intdigest(b"offset", i) for i in range(REGISTERS)], np.uint64)
+_FACTORS = np.array([xxh64_intdigest(b"factor", i) | 1 for i in range(REGISTERS)], np.uint64)[:, None]
+_OFFSETS = np.array([xxh64_intdigest(b"offset", i) for i in range(REGISTERS)], np.uint64)[:, None]
 
 
-class _WordHashes(dict):
-    """Hashes of words, each worked out once; starts again when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = xxh64_intdigest(word)
-        return value
-
-
-def shingle_set(text: str | None, width: int, hashes: dict[bytes, int]) -> np.ndarray:
+def shingle_set(text: str | None, width: int) -> np.ndarray:
     """64-bit hashes of the distinct shingles of ``width`` words, in order.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. Fewer words are one
@@ -64,14 +54,15 @@ def shingle_set(text: str | None, width: int, hashes: dict[bytes, int]) -> np.nd
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
     width = min(width, len(codes))
     n = len(codes) - width + 1
     value = np.full(n, width, np.uint64)
     for i in range(width):
         value = value * _MIX + codes[i : i + n]
         value ^= value >> _HALF
-    return np.unique(value)
+    value.sort()
+    return value[np.append(True, value[1:] != value[:-1])]
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -81,8 +72,8 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     the smallest uniform value is enough. The sketch of a union is the larger of each register.
     """
     sketch = np.zeros(REGISTERS, np.uint16)
-    for at in range(0, len(shingles), 4096):
-        least = (shingles[at : at + 4096, None] * _FACTORS + _OFFSETS).min(axis=0)
+    for at in range(0, len(shingles), 1024):  # few enough to stay in a core's cache
+        least = (_FACTORS * shingles[at : at + 1024] + _OFFSETS).min(axis=1)
         value = -np.log1p(-(least + 0.5) / 2.0**64) / RATE
         step = np.floor(1 - np.log(value) / math.log(BASE))
         sketch = np.maximum(sketch, np.clip(step, 0, LARGEST).astype(np.uint16))
@@ -106,11 +97,10 @@ def likely_similarity(more: np.ndarray, fewer: np.ndarray, sizes: np.ndarray, ot
 
 
 def _sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
     for batch in batches:
         sizes, sets, sketches = [], [], []
         for text in batch.column("text").to_pylist():
-            shingles = shingle_set(text, width, hashes)
+            shingles = shingle_set(text, width)
             sizes.append(len(shingles))
             sets.append(xxh3_128_digest(shingles.tobytes()))
             sketches.append(registers(shingles).tobytes() if len(shingles) else None)
@@ -120,11 +110,10 @@ def _sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Replaces texts by their shingles."""
-    hashes = _WordHashes()
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            sets = [shingle_set(t, width, hashes).tobytes() for t in part.column("text").to_pylist()]
+            sets = [shingle_set(t, width).tobytes() for t in part.column("text").to_pylist()]
             yield part.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,21 @@ def test_shingle_groups_of_rows_without_or_with_repeated_ids(spark):
     assert group_by_shingles(docs.limit(0)).count() == 0
 
 
+def test_sketching_holds_no_more_memory_with_more_words():
+    held = []
+
+    def batches():
+        for at in range(0, 200_000, 20_000):
+            held.append(tracemalloc.get_traced_memory()[0])
+            yield pa.record_batch({"id": [at], "key": [at], "text": [" ".join(f"word{i}" for i in range(at, at + 20_000))]})
+
+    tracemalloc.start()
+    sizes = [found["size"][0].as_py() for found in setsketch_dedup._sketched(batches(), 5)]
+    tracemalloc.stop()
+    assert sizes == [19_996] * 10
+    assert held[-1] - held[1] < 1_000_000
+
+
 def test_sketches_merge_and_estimate_similarity():
     draw = np.random.default_rng(3)
     values = draw.integers(0, 2**63, 6000).astype(np.uint64)
