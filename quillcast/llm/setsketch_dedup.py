op12_setsketch_near_dedup: number the shingle sets instead of moving their digests

Symptom: shuffled data grows faster than the documents: 100 MB over 0.1 GB, 636 MB over 0.51 GB.
Evidence: the largest shuffle moves one row for each of a set's 25 bands, with a 16-byte digest that hardly compresses once rows are spread over more partitions (23 MB over 0.1 GB, 149 MB over 0.51 GB). Links and components carry digests too and have to be aggregated by sorting.
Fix: each distinct set gets a number when it is stored. Bands, links and components use the number; digests are only joined back for the result. Sets without a partner also skip the search for their group's smallest id.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 751 -> 553 s, shuffle 0.70 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.55 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4200 -> 2568 s, shuffle 9.35 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 15.73 -> 15.47 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 620 -> 680 s, shuffle 0.75 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.64 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -38,7 +38,7 @@ BLOCK_ROWS, BLOCK_SHINGLES = 2_048, 2_000_000
 #: Number of short hashes of texts, which are sent to all tasks.
 SHORT_HASHES = 1 << 22
 
-_LINKS = "a binary, b binary"
+_LINKS = "a long, b long"
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, bits without a pattern
 _HALF = np.uint64(32)
 _FACTORS = np.array([xxh64_intdigest(b"factor", i) | 1 for i in range(REGISTERS)], np.uint64)[:, None]
@@ -132,7 +132,7 @@ def _join(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
 def _links(table: pa.Table, root: np.ndarray) -> pa.Table:
     """One link for each row that isn't the first of its group."""
     moved = np.nonzero(root != np.arange(len(root)))[0]
-    return pa.table({"a": table["set"].take(moved), "b": table["set"].take(root[moved])})
+    return pa.table({"a": table["number"].take(moved), "b": table["number"].take(root[moved])})
 
 
 def _pairs(group: np.ndarray, first: np.ndarray, second: np.ndarray, limit: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -209,7 +209,7 @@ def _tiles(rows: DataFrame, blocks: Column, cells: int) -> DataFrame:
 
     Groups of one block share ``cells`` tasks. ``first`` and ``second`` tell a row's side in a task.
     """
-    rows = rows.withColumn("blocks", blocks.cast("int")).withColumn("own", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
+    rows = rows.withColumn("blocks", blocks.cast("int")).withColumn("own", F.pmod(F.xxhash64("number"), "blocks").cast("int"))
     rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     large = F.col("blocks") > 1
     return rows.withColumns({
@@ -226,29 +226,29 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets that agree in a band of registers and are probably similar enough."""
     width = 2 * BAND
     bands = F.array(*(F.xxhash64(F.lit(b), F.substring("sketch", 1 + b * width, width)) for b in range(REGISTERS // BAND)))
-    keys = sets.select("set", F.explode(bands).alias("group"))
+    keys = sets.select("number", F.explode(bands).alias("group"))
     met = keys.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(keys.join(met, "group"), "setsketch-bands")
     rows = _tiles(met, F.ceil(F.col("n") / BLOCK_ROWS), 1 + met.count() // (8 * BLOCK_ROWS)).drop("n")
-    rows = rows.join(sets.select("set", "size", "sketch"), "set")
+    rows = rows.join(sets.select("number", "size", "sketch"), "number")
     return rows.groupBy("large", "cell", "low", "high").applyInArrow(lambda t: _likely_links(t, percent), _LINKS)
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, likely: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between sets of the same likely component whose similarity holds on full sets."""
-    rows = likely.select(F.col("node").alias("set"), F.xxhash64("component").alias("group")).join(sets.drop("sketch"), "set")
+    rows = likely.select(F.col("node").alias("number"), F.xxhash64("component").alias("group")).join(sets.drop("set", "sketch"), "number")
     sums = rows.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES))
     rows = stored(rows.join(sums.select("group", blocks.alias("n")), "group"), "setsketch-likely")
     cells = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
     # One text for each set: that of the row with the smallest id. Ids may be null, so the text's hash counts too.
-    wanted = rows.select("set", "group", "size", "n", F.col("id").alias("doc"), F.col("key").alias("hash"))
+    wanted = rows.select("number", "group", "size", "n", F.col("id").alias("doc"), F.col("key").alias("hash"))
     # Most texts have no likely partner. Short hashes, of which there are only so many, keep them out of the join.
     short = F.pmod("key", F.lit(SHORT_HASHES)).alias("short")
     docs = docs.withColumn("short", short).join(F.broadcast(rows.select(short).distinct()), "short", "left_semi")
     found = docs.join(wanted, F.col("id").eqNullSafe(F.col("doc")) & (F.col("key") == F.col("hash")))
-    found = found.select("set", "group", "size", "n", "text").mapInArrow(
-        lambda batches: _with_shingles(batches, width), "set binary, group long, size long, n long, shingles binary"
+    found = found.select("number", "group", "size", "n", "text").mapInArrow(
+        lambda batches: _with_shingles(batches, width), "number long, group long, size long, n long, shingles binary"
     )
     tiles = _tiles(found, F.col("n"), cells).drop("n")
     return tiles.groupBy("large", "cell", "low", "high").applyInArrow(lambda t: _confirmed_links(t, percent), _LINKS)
@@ -276,13 +276,15 @@ def group_by_shingles(
     sketches = stored(sketches, "setsketch-documents")
     one = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("one")
     sets = sketches.where("size > 0").groupBy("set").agg(one, F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    sets = stored(sets.select("set", "one.id", "one.key", "size", "sketch"), "setsketch-sets")
+    # Sets are numbered, as most of what follows moves one small row for each band of a set.
+    number = F.monotonically_increasing_id().alias("number")
+    sets = stored(sets.select(number, "set", "one.id", "one.key", "size", "sketch"), "setsketch-sets")
     likely = connected_components(_candidates(sets, percent))
     links = _confirmed(texts, sets, likely, shingle_words, percent)
-    linked = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("root"))
-    rooted = sets.select("set", "id").join(linked, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = rooted.join(names, "root").select("set", "component_id")
+    linked = connected_components(links).select(F.col("node").alias("number"), F.col("component").alias("root"))
+    names = linked.join(sets.select("number", "id"), "number").groupBy("root").agg(F.min("id").alias("component_id"))
+    named = sets.select("number", "set", "id").join(linked.join(names, "root"), "number", "left")
+    named = named.select("set", F.coalesce("component_id", "id").alias("component_id"))
     found = sketches.select("id", "size", "set").join(named, "set", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(

@@ -106,6 +106,19 @@ def test_shingle_groups_of_rows_without_or_with_repeated_ids(spark):
     assert group_by_shingles(docs.limit(0)).count() == 0
 
 
+def test_bands_and_likely_sets_are_stored_without_digests(spark, monkeypatch):
+    kinds, stored = {}, setsketch_dedup.stored
+
+    def noted(df, name):
+        kinds[name] = [kind for _, kind in df.dtypes]
+        return stored(df, name)
+
+    monkeypatch.setattr(setsketch_dedup, "stored", noted)
+    group_by_shingles(_docs(spark, [(1, "one two"), (2, "One two"), (3, "three")]))
+    assert "binary" in kinds["setsketch-sets"]
+    assert "binary" not in kinds["setsketch-bands"] + kinds["setsketch-likely"]
+
+
 def test_sketching_holds_no_more_memory_with_more_words():
     held = []
 
