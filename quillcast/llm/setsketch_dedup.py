op12_setsketch_near_dedup: keep further copies out of the join that moves texts

Symptom: the join that fetches one text for each likely set shuffles many texts that it then drops.
Evidence: over 0.51 GB of documents 31,567 texts are shuffled for 21,414 sets. The filter before the join looks at a text's hash only, so all copies of a wanted text pass.
Fix: the filter's short hashes are made from id and text together, as the join compares both. Their number is unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 751 -> 553 s, shuffle 0.70 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.55 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4200 -> 2568 s, shuffle 9.35 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 15.73 -> 15.47 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 620 -> 680 s, shuffle 0.75 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.64 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -35,7 +35,7 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65_535
 DEVIATIONS = 5
 #: Documents, and shingles in all, of one block of a group; two blocks are compared at once.
 BLOCK_ROWS, BLOCK_SHINGLES = 2_048, 2_000_000
-#: Number of short hashes of texts, which are sent to all tasks.
+#: Number of short hashes of rows, which are sent to all tasks.
 SHORT_HASHES = 1 << 22
 
 _LINKS = "a long, b long"
@@ -234,6 +234,16 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("large", "cell", "low", "high").applyInArrow(lambda t: _likely_links(t, percent), _LINKS)
 
 
+def _perhaps_wanted(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that ``rows`` name by ``id`` and ``key``, and few others.
+
+    Most texts have no likely partner, or are further copies. Short hashes, of which there are only
+    so many, keep them out of the join that moves texts.
+    """
+    short = F.pmod(F.xxhash64("id", "key"), F.lit(SHORT_HASHES)).alias("short")
+    return docs.withColumn("short", short).join(F.broadcast(rows.select(short).distinct()), "short", "left_semi")
+
+
 def _confirmed(docs: DataFrame, sets: DataFrame, likely: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between sets of the same likely component whose similarity holds on full sets."""
     rows = likely.select(F.col("node").alias("number"), F.xxhash64("component").alias("group")).join(sets.drop("set", "sketch"), "number")
@@ -243,10 +253,7 @@ def _confirmed(docs: DataFrame, sets: DataFrame, likely: DataFrame, width: int,
     cells = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
     # One text for each set: that of the row with the smallest id. Ids may be null, so the text's hash counts too.
     wanted = rows.select("number", "group", "size", "n", F.col("id").alias("doc"), F.col("key").alias("hash"))
-    # Most texts have no likely partner. Short hashes, of which there are only so many, keep them out of the join.
-    short = F.pmod("key", F.lit(SHORT_HASHES)).alias("short")
-    docs = docs.withColumn("short", short).join(F.broadcast(rows.select(short).distinct()), "short", "left_semi")
-    found = docs.join(wanted, F.col("id").eqNullSafe(F.col("doc")) & (F.col("key") == F.col("hash")))
+    found = _perhaps_wanted(docs, rows).join(wanted, F.col("id").eqNullSafe(F.col("doc")) & (F.col("key") == F.col("hash")))
     found = found.select("number", "group", "size", "n", "text").mapInArrow(
         lambda batches: _with_shingles(batches, width), "number long, group long, size long, n long, shingles binary"
     )

@@ -119,6 +119,13 @@ def test_bands_and_likely_sets_are_stored_without_digests(spark, monkeypatch):
     assert "binary" not in kinds["setsketch-bands"] + kinds["setsketch-likely"]
 
 
+def test_further_copies_of_a_text_stay_out_of_the_join(spark):
+    docs = spark.createDataFrame([*((i, 7, "copy") for i in range(300)), (None, 7, "copy"), (None, None, None)], "id long, key long, text string")
+    wanted = docs.where("id = 5 or id is null and key = 7").select("id", "key")
+    found = setsketch_dedup._perhaps_wanted(docs, wanted).select("id", "key", "text").collect()
+    assert {tuple(r) for r in found} == {(5, 7, "copy"), (None, 7, "copy")} and len(found) == 2
+
+
 def test_sketching_holds_no_more_memory_with_more_words():
     held = []
 
